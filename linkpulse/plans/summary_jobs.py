@@ -18,12 +18,7 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.numbers import sum_as_long
 from linkpulse.operators import summaries as S
-from linkpulse.operators.parsing import (
-    flatten_summaries,
-    nest_summaries,
-    parse_summary_lines,
-    parse_summary_stream_lines,
-)
+from linkpulse.operators import parsing as P
 from linkpulse.schemas import COUNTERS
 from linkpulse.session import new_work_dir
 from linkpulse.sinks import write_by_minute, write_table
@@ -48,7 +43,7 @@ def run_summary_breach_job(lines: DataFrame, out: str, on_error: str = "fail") -
     ``on_error="quarantine"`` also the rejected lines with file and reason.
     """
     spark = lines.sparkSession
-    parsed = parse_summary_lines(lines, on_error=on_error, carry=("file_name",))
+    parsed = P.parse_summary_lines(lines, on_error=on_error, carry=("file_name",))
     hourly = parsed.records.groupBy("hour_end", "own_entity").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("ingt50") == 1).cast("long").alias("n_single_breach"),
@@ -81,15 +76,15 @@ def summary_breach_batch_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(outputs.ratios)
 
 
-def parse_summary_lines_report(spark: SparkSession, root: str) -> DataFrame:
+def parse_summary_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid summary lines of the export in the batch layout."""
-    parsed = parse_summary_lines(summary_lines(spark, root), on_error="quarantine", carry=("file_name",))
+    parsed = P.parse_summary_lines(summary_lines(spark, root), on_error="quarantine", carry=("file_name",))
     return parsed.records.drop("hour_end")
 
 
 def summary_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Malformed summary lines with file and reason."""
-    parsed = parse_summary_lines(summary_lines(spark, root), on_error="quarantine", carry=("file_name",))
+    parsed = P.parse_summary_lines(summary_lines(spark, root), on_error="quarantine", carry=("file_name",))
     return parsed.rejects
 
 
@@ -107,9 +102,9 @@ def run_summary_landing_job(lines: DataFrame, out: str, on_error: str = "fail",
     under ``on_error="quarantine"`` malformed lines go to ``out/rejects`` with
     file name and reason.
     """
-    parsed = parse_summary_stream_lines(lines, on_error=on_error, carry=("file_name",))
+    parsed = P.parse_summary_stream_lines(lines, on_error=on_error, carry=("file_name",))
     outputs = LandingOutputs(f"{out}/summaries", f"{out}/rejects" if on_error == "quarantine" else None)
-    write_by_minute(nest_summaries(parsed.records), outputs.summaries, mode=mode)
+    write_by_minute(P.nest_summaries(parsed.records), outputs.summaries, mode=mode)
     if outputs.rejects:
         write_table(parsed.rejects, outputs.rejects, mode=mode)
     return outputs
@@ -119,4 +114,4 @@ def summary_text_landing_job(spark: SparkSession, root: str) -> DataFrame:
     """Lands the summary export and returns the landed rows read back, flattened."""
     outputs = run_summary_landing_job(summary_lines(spark, root), new_work_dir(spark, "summary-landing"),
                                       on_error="quarantine")
-    return flatten_summaries(spark.read.parquet(outputs.summaries))
+    return P.flatten_summaries(spark.read.parquet(outputs.summaries))
