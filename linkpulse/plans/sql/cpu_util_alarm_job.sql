@@ -6,5 +6,6 @@ WITH cpu AS (
   SELECT group_id, (epoch_us(ts) // 1000 // 60000) * 60000 AS w, avg(value) AS avg_cpu_util, count(*) AS n_samples
   FROM cpu GROUP BY 1, 2
 )
-SELECT group_id, to_timestamp(w / 1000) AS window_start, to_timestamp((w + 60000) / 1000) AS window_end, avg_cpu_util, n_samples
+SELECT group_id, CAST(to_timestamp(w / 1000) AS TIMESTAMP) AS window_start,
+  CAST(to_timestamp((w + 60000) / 1000) AS TIMESTAMP) AS window_end, avg_cpu_util, n_samples
 FROM w WHERE avg_cpu_util > 50

@@ -10,6 +10,6 @@ WITH cpu AS (
     avg(value) AS avg_cpu_util, max(value) AS max_cpu_util
   FROM cpu GROUP BY 1, 2
 )
-SELECT h.group_id, to_timestamp(h.h / 1000) AS hour_start, h.n_samples, h.avg_cpu_util, h.max_cpu_util,
+SELECT h.group_id, CAST(to_timestamp(h.h / 1000) AS TIMESTAMP) AS hour_start, h.n_samples, h.avg_cpu_util, h.max_cpu_util,
   (SELECT count(*) FROM w WHERE w.group_id = h.group_id AND w.w // 3600000 * 3600000 = h.h AND w.m > 50) AS alarm_windows
 FROM h

@@ -1,4 +1,4 @@
-SELECT baseinfo.hostname AS hostname, baseinfo.ifindex AS ifindex, to_timestamp((details.eventtime // 3600000) * 3600) AS hour_start,
+SELECT baseinfo.hostname AS hostname, baseinfo.ifindex AS ifindex, CAST(to_timestamp((details.eventtime // 3600000) * 3600) AS TIMESTAMP) AS hour_start,
   count(*) AS n_samples,
   count(*) FILTER (WHERE details.input_util > 50) AS ingt50,
   count(*) FILTER (WHERE details.input_util > 75) AS ingt75,

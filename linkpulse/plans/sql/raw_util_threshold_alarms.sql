@@ -1,4 +1,5 @@
-SELECT hostname, to_timestamp(w / 1000) AS window_start, to_timestamp((w + 60000) / 1000) AS window_end, value
+SELECT hostname, CAST(to_timestamp(w / 1000) AS TIMESTAMP) AS window_start,
+  CAST(to_timestamp((w + 60000) / 1000) AS TIMESTAMP) AS window_end, value
 FROM (
   SELECT baseinfo.hostname AS hostname, (details.eventtime // 60000) * 60000 AS w, avg(details.input_util) AS value
   FROM raw_samples
