@@ -100,12 +100,14 @@ def raw_hourly_interface_rollup(nested: DataFrame, thresholds: Sequence[int] = (
 
 
 def raw_hourly_util_percentiles(nested: DataFrame, percentage: float = 0.95,
-                                accuracy: int = 10_000) -> DataFrame:
+                                accuracy: int = 1_000) -> DataFrame:
     """Approximate percentile of inbound and outbound utilization per interface and hour.
 
     ``percentile_approx`` keeps a bounded quantile sketch per group and
     merges sketches across tasks; its rank error is at most
-    ``1 / accuracy`` of the group size.
+    ``1 / accuracy`` of the group size (0.1 % by default), and the sketch
+    size grows with ``accuracy``, which matters with millions of
+    interface-hours per task.
     """
     rows = _interface_hours(nested, ["input_util", "output_util"])
     tag = int(round(percentage * 100))
