@@ -67,8 +67,9 @@ def source_summaries(nested: DataFrame, src_id: str = "1") -> DataFrame:
 def hourly_totals(flat: DataFrame, keys: Sequence[str] = ENTITY_HOUR, compat: bool = False) -> DataFrame:
     """Summed num_samples and breach counters per key, as longs, nulls as 0.
 
-    ``compat=True`` reproduces the original counter merge: in a group of two
-    or more rows the outbound 75 and 90 totals take the outbound 50 total.
+    ``compat=True`` gives the compatibility counter merge of earlier report
+    versions: in a group of two or more rows the outbound 75 and 90 totals
+    take the outbound 50 total.
     """
     sums = [sum_as_long("num_samples").alias("num_samples")]
     sums += [sum_as_long(c).alias(c) for c in COUNTERS]

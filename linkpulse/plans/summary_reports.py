@@ -47,7 +47,7 @@ def hourly_entity_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_entity_totals_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly owner totals with the original outbound counter merge."""
+    """Hourly owner totals with the compatibility counter merge (outbound 75/90 take the 50 total)."""
     return S.hourly_totals(_flat(spark, root), S.ENTITY_HOUR, compat=True)
 
 
