@@ -118,6 +118,25 @@ def raw_hourly_util_percentiles(nested: DataFrame, percentage: float = 0.95,
     )
 
 
+def interface_daily_peaks(nested: DataFrame, percentage: float = 0.95, accuracy: int = 1_000) -> DataFrame:
+    """Capacity view per interface and UTC day: samples, peak and percentile utilization.
+
+    Peaks are exact maxima; the percentiles come from mergeable quantile
+    sketches (rank error at most ``1 / accuracy`` of the day's samples).
+    """
+    flat = flatten_raw(nested, ["hostname", "ifindex", "eventtime", "input_util", "output_util"])
+    flat = flat.where(F.col("eventtime").isNotNull())
+    day = F.date_from_unix_date(floor_div("eventtime", 86_400_000).cast("int"))
+    tag = int(round(percentage * 100))
+    return flat.groupBy("hostname", "ifindex", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.max("input_util").alias("peak_in"),
+        F.max("output_util").alias("peak_out"),
+        F.percentile_approx("input_util", percentage, accuracy).alias(f"p{tag}_in"),
+        F.percentile_approx("output_util", percentage, accuracy).alias(f"p{tag}_out"),
+    )
+
+
 def error_discard_hourly_totals(nested: DataFrame) -> DataFrame:
     """Errors and discards summed per interface and hour as longs, nulls as 0."""
     counts = ["in_errors", "out_errors", "in_discards", "out_discards"]

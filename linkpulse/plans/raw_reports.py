@@ -45,6 +45,11 @@ def raw_hourly_util_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return R.raw_hourly_util_percentiles(raw_samples(spark, root))
 
 
+def interface_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per interface and day: samples, peak and 95th percentile utilization."""
+    return R.interface_daily_peaks(raw_samples(spark, root))
+
+
 def error_discard_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
     """Errors and discards per interface and hour."""
     return R.error_discard_hourly_totals(raw_samples(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -81,3 +82,28 @@ def test_distinct_interfaces_within_five_percent(spark, tables):
         assert r["n_rows"] == counts[key]
         assert r["n_interfaces"] >= 1
         assert abs(r["n_interfaces"] - true) <= max(0.05 * true, 0.999), (key, r["n_interfaces"], true)
+
+
+def test_daily_peaks_against_brute_force(spark, tables):
+    raw = spark.read.parquet(tables("odd") + "/raw_samples.parquet")
+    got = {(r["hostname"], r["ifindex"], r["day"]): r for r in R.interface_daily_peaks(raw).collect()}
+    rows = raw.where("details.eventtime is not null").select(
+        "baseinfo.hostname", "baseinfo.ifindex", "details.eventtime", "details.input_util",
+        "details.output_util").collect()
+    groups = {}
+    for r in rows:
+        day = (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["eventtime"])).date()
+        groups.setdefault((r["hostname"], r["ifindex"], day), []).append(r)
+    assert set(groups) == set(got)
+    for key, rs in groups.items():
+        out = got[key]
+        assert out["n_samples"] == len(rs)
+        for col, peak, pct in (("input_util", "peak_in", "p95_in"), ("output_util", "peak_out", "p95_out")):
+            vals = sorted(r[col] for r in rs if r[col] is not None)
+            if not vals:
+                assert out[peak] is None and out[pct] is None
+                continue
+            assert out[peak] == vals[-1]
+            target = math.ceil(0.95 * len(vals))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == out[pct]]
+            assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * len(vals), (key, col)
