@@ -78,15 +78,17 @@ def alarm_state_changes(meters: DataFrame, key: str = "group_id", meter: str = C
         "_prev_state", F.lag("state").over(w))
     gap = F.col("_prev_w").isNotNull() & (F.col("_w") - F.col("_prev_w") > step)
     prior = F.when(gap, F.lit(INSUFFICIENT)).otherwise(F.col("_prev_state"))
-    # Entering a gap: the first empty period after the previous sample period.
-    into_gap = periods.where(gap & (F.col("_prev_state") != F.lit(INSUFFICIENT))).select(
-        key, (F.col("_prev_w") + F.lit(step)).alias("_w"),
-        F.col("_prev_state").alias("previous_state"), F.lit(INSUFFICIENT).alias("state"))
-    # This period, when its state differs from the one before (or it is the first).
-    here = periods.where(F.col("_prev_w").isNull() | (prior != F.col("state"))).select(
-        key, "_w", prior.alias("previous_state"), "state")
-    out = here.unionByName(into_gap)
-    return out.select(key, F.timestamp_millis("_w").alias("window_start"), "previous_state", "state")
+    # Each period with samples yields up to two changes, in one pass: entering
+    # a gap (at the first empty period after the previous one), and this
+    # period itself when its state differs from the one before (or it is the
+    # first).
+    into_gap = F.when(gap, F.struct((F.col("_prev_w") + F.lit(step)).alias("_w"),
+                                    F.col("_prev_state").alias("previous_state"),
+                                    F.lit(INSUFFICIENT).alias("state")))
+    here = F.when(F.col("_prev_w").isNull() | (prior != F.col("state")),
+                  F.struct(F.col("_w"), prior.alias("previous_state"), F.col("state")))
+    changes = periods.select(key, F.explode(F.array_compact(F.array(into_gap, here))).alias("c"))
+    return changes.select(key, F.timestamp_millis("c._w").alias("window_start"), "c.previous_state", "c.state")
 
 
 def hourly_profile(meters: DataFrame, key: str = "group_id", meter: str = CPU_METER,
