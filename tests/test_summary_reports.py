@@ -70,3 +70,34 @@ def test_interface_grouping_includes_speed(spark):
 def test_measure_lists(spark):
     lists = {r["hour_end"]: len(r["measures"]) for r in S.hourly_measure_lists(_flat(spark)).collect()}
     assert lists == {H1: 4, H2: 1, H13: 1}
+
+
+def test_breach_job_writes_every_report(spark, scratch):
+    from linkpulse.plans.summary_jobs import run_summary_breach_job, run_summary_landing_job
+
+    # Made-up export lines: the six rows above, a header and a truncated line.
+    values = [("f1.csv", h + TAIL) for h in HEADS] + [("f1.csv", "SRC|OWNER" + "|X" * 30), ("f2.csv", "1|acme|1")]
+    lines = spark.createDataFrame(values, "file_name string, value string")
+    out = run_summary_breach_job(lines, f"{scratch}/breach", on_error="quarantine")
+    read = lambda p: {tuple(r[:-1]): r[-1] for r in spark.read.parquet(p).collect()}
+    assert read(out.owner_counts) == {("acme",): 4, ("beta",): 1, ("core",): 1}
+    assert read(out.owner_single_breach) == {("acme",): 2}
+    assert len(spark.read.parquet(out.ratios).collect()) == 3
+    rejects = {(r["file_name"], r["reason"]) for r in spark.read.parquet(out.rejects).collect()}
+    assert rejects == {("f1.csv", "bad_time"), ("f2.csv", "short")}
+    landed = run_summary_landing_job(lines, f"{scratch}/landing", on_error="quarantine")
+    table = spark.read.parquet(landed.summaries)
+    assert table.count() == 6
+    assert {"baseinfo", "sampleinfo", "basemeasure", "details", "year", "minute"} <= set(table.columns)
+    assert table.where("hour = 13 and minute = 0").count() == 1
+
+
+def test_breach_job_fails_on_bad_line_by_default(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from linkpulse.plans.summary_jobs import run_summary_breach_job
+
+    lines = spark.createDataFrame([("f.csv", HEADS[0] + TAIL), ("f.csv", "1|acme|1")], "file_name string, value string")
+    with pytest.raises(PySparkException):
+        run_summary_breach_job(lines, f"{scratch}/breach")
