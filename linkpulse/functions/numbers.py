@@ -21,21 +21,6 @@ def to_number(field: Column, dtype: T.DataType) -> Column:
     return field.try_cast(dtype)
 
 
-def is_number(field: Column, dtype: T.DataType) -> Column:
-    """True when a text field converts to ``dtype``."""
-    return to_number(field, dtype).isNotNull()
-
-
-def all_of(conds) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
-
-
-_TYPE_CODES = {"int": "i", "bigint": "l", "double": "d"}
-
-
 def fields_convert(fields: Column, types: Sequence[T.DataType]) -> Column:
     """True when each field of the array converts to the type at its position.
 
