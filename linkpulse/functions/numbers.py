@@ -21,6 +21,10 @@ def to_number(field: Column, dtype: T.DataType) -> Column:
     return field.try_cast(dtype)
 
 
+# Type code per position for the validity check.
+_TYPE_CODES = {"int": "i", "bigint": "l", "double": "d"}
+
+
 def fields_convert(fields: Column, types: Sequence[T.DataType]) -> Column:
     """True when each field of the array converts to the type at its position.
 
