@@ -53,6 +53,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)  # so that DataFrame.checkpoint() writes there too
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster session")
