@@ -20,15 +20,19 @@ def by_time_range(df: DataFrame, *time_cols, partitions: int | None = None) -> D
     return df.repartitionByRange(n, *time_cols)
 
 
-def write_by_minute(df: DataFrame, root: str, mode: str = "append") -> None:
+def write_by_minute(df: DataFrame, root: str, mode: str = "append", levels: int = len(CALENDAR)) -> None:
     """Parquet under ``year=/month=/day=/hour=/minute=`` directories.
 
     The calendar values live in the directory names only.  Rows are
     range-partitioned by the calendar first, so the number of files stays
-    near the number of directories.
+    near the number of directories.  ``levels`` below 5 stops the directory
+    tree at the hour (4), day (3) and so on; the finer calendar values then
+    stay as columns in the files.
     """
+    if not 1 <= levels <= len(CALENDAR):
+        raise ValueError("levels must be between 1 and 5")
     df = by_time_range(df, *[F.col(c) for c in CALENDAR])
-    df.write.mode(mode).partitionBy(*CALENDAR).parquet(root)
+    df.write.mode(mode).partitionBy(*CALENDAR[:levels]).parquet(root)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:

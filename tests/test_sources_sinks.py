@@ -59,3 +59,18 @@ def test_published_lines_read_back_as_messages(spark, tables, scratch):
     assert {r["topic"] for r in got.select("topic").distinct().collect()} == {"pi_ifutil_raw_bkp"}
     msgs = read_message_files(spark, tables("odd") + "/feed_messages.parquet", ["qos_raw"])
     assert {r["topic"] for r in msgs.select("topic").distinct().collect()} <= {"qos_raw"}
+
+
+def test_coarser_directories_keep_the_finer_calendar_in_files(spark, tables, scratch):
+    msgs = spark.read.parquet(tables("odd") + "/feed_messages.parquet").where("topic = 'pi_ifutil_raw_bkp'")
+    records = parse_raw_lines(msgs, on_error="quarantine").records
+    target = os.path.join(scratch, "raw_by_hour")
+    write_by_minute(nest_raw(records), target, levels=4)
+    landed = spark.read.parquet(target)
+    assert landed.count() == records.count()
+    assert "minute" in landed.columns
+    some = records.select("year", "month", "day", "hour").first()
+    hour_dir = os.path.join(target, f"year={some['year']}", f"month={some['month']}", f"day={some['day']}",
+                            f"hour={some['hour']}")
+    assert os.path.isdir(hour_dir)
+    assert not any(name.startswith("minute=") for name in os.listdir(hour_dir))
