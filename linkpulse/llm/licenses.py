@@ -48,7 +48,7 @@ SENTENCES = {
                 "or at your option any later version",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee "
                  "is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v. 2.0",
+    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2.0",
     "public-domain": "this is free and unencumbered software released into the public domain",
     **{f"cc-{kind}-{version}": f"licensed under cc {kind} {version}"
        for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd") for version in ("2.0", "2.5", "3.0", "4.0")},
@@ -66,8 +66,8 @@ RULES = (
 )
 #: Every known sentence has one of these, so other sentences need no lookup.
 HINT = "(?i)licen[cs]e|permission|redistribut|copyright|warranty|public domain|contributors"
-#: Sentences end at a line break after a blank line, or at a stop before white space.
-BOUNDARY = r"(?<=[.;:!?])\s+|\n\s*\n"
+#: Sentences end at a blank line, or at a stop before white space (but "v. 2" goes on).
+BOUNDARY = r"(?<=[.;:!?])(?<!\bv\.)\s+|\n\s*\n"
 
 
 def normalized(sentence: Column) -> Column:
