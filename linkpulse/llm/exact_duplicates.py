@@ -31,12 +31,10 @@ def _blocks(text: Column, size: int) -> Column:
         F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0)))
 
 
-def _shared_hashes(items: DataFrame, content: str) -> DataFrame:
-    """Numbers (from 0, in sort order) the contents of every hash that several contents share."""
-    spans = items.groupBy("hash").agg(F.min(content).alias("low"), F.max(content).alias("high"))
-    shared = spans.where(F.col("low") != F.col("high")).select("hash")
+def _numbered(items: DataFrame, shared: DataFrame, content: str) -> DataFrame:
+    """Numbers, from 0 in sort order, the contents of every hash that several contents share."""
     order = Window.partitionBy("hash").orderBy(content)
-    return (items.join(shared, "hash", "left_semi").select("hash", content).distinct()
+    return (items.join(shared, "hash", "left_semi").distinct()
             .withColumn("number", F.row_number().over(order) - 1))
 
 
@@ -45,12 +43,13 @@ def _named(level: DataFrame, content: str, hashed: Callable[[Column], Column]) -
     with_hash = level.withColumn("contents", F.transform("contents", lambda c: F.struct(
         hashed(c).alias("hash"), c.alias(content))))
     items = with_hash.select(F.explode("contents").alias("c")).select("c.*")
-    shared = _shared_hashes(items, content).checkpoint()
+    spans = items.groupBy("hash").agg(F.min(content).alias("low"), F.max(content).alias("high"))
+    shared = spans.where(F.col("low") != F.col("high")).select("hash").checkpoint()
     if shared.isEmpty():
         return with_hash.withColumn("names", F.transform("contents", lambda c: F.struct(
             c["hash"].alias("hash"), F.lit(0).alias("number")))).drop("contents")
     rows = with_hash.select("row", F.posexplode("contents").alias("at", "c")).select("row", "at", "c.*")
-    names = rows.join(shared, ["hash", content], "left").groupBy("row").agg(F.transform(
+    names = rows.join(_numbered(items, shared, content), ["hash", content], "left").groupBy("row").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("at", "hash", F.coalesce("number", F.lit(0)).alias("number")))),
         lambda x: F.struct(x["hash"].alias("hash"), x["number"].alias("number"))).alias("names"))
     return with_hash.drop("contents").join(names, "row")
