@@ -23,6 +23,8 @@ from linkpulse.session import new_work_dir
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BUCKETS = 4096
+#: Up to this many sources, tables with a row per source are sent to every task.
+FEW_SOURCES = 100_000
 #: Quality label: weight in the sampling; documents without a label weigh 1.
 QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
 
@@ -55,23 +57,28 @@ def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
     return -F.log(uniform) / weight
 
 
-def _cut_keys(docs: DataFrame, plan: DataFrame, buckets: int) -> DataFrame:
+def _with_source(rows: DataFrame, per_source: DataFrame, sources: int, how: str = "inner") -> DataFrame:
+    """Adds columns known per source, without gathering the rows of a large source in one task."""
+    return rows.join(F.broadcast(per_source) if sources <= FEW_SOURCES else per_source, "source_no", how)
+
+
+def _cut_keys(docs: DataFrame, plan: DataFrame, sources: int, buckets: int) -> DataFrame:
     """Per source the largest key of the sample, and the key of the document that closes the gap."""
     bucket = F.floor(buckets * F.col("key") / (1 + F.col("key")))
-    keyed = docs.join(F.broadcast(plan.select("source_no", "rest").where("rest > 0")), "source_no").withColumn("bucket", bucket)
+    keyed = _with_source(docs, plan.select("source_no", "rest").where("rest > 0"), sources).withColumn("bucket", bucket)
     sums = keyed.groupBy("source_no", "bucket").agg(F.sum("size").alias("words"))
     order = Window.partitionBy("source_no").orderBy("bucket")
     sums = sums.withColumn("through", F.sum("words").over(order)).join(plan.select("source_no", "rest"), "source_no")
     last = (sums.where(F.col("through") > F.col("rest")).groupBy("source_no")
             .agg(F.min("bucket").alias("last"), F.min(F.col("through") - F.col("words")).alias("before")))
-    inside = keyed.join(last, "source_no").where(F.col("bucket") == F.col("last"))
+    inside = _with_source(keyed, last, sources).where(F.col("bucket") == F.col("last"))
     taken = F.col("before") + F.sum("size").over(Window.partitionBy("source_no").orderBy("key"))
     cut = inside.withColumn("taken", taken).where(F.col("taken") <= F.col("rest")).groupBy("source_no").agg(
         F.max("key").alias("key_in_last"), F.max("taken").alias("taken"))
     cuts = last.join(cut, "source_no", "left").select(
         "source_no", "last", F.coalesce("key_in_last", F.lit(-1.0)).alias("key_in_last"), F.coalesce("taken", "before").alias("taken"))
     gap = F.col("rest") - F.col("taken")
-    beyond = keyed.join(cuts, "source_no").where(
+    beyond = _with_source(keyed, cuts, sources).where(
         (F.col("bucket") > F.col("last")) | (F.col("bucket") == F.col("last")) & (F.col("key") > F.col("key_in_last")))
     closing = beyond.where(F.abs(gap - F.col("size")) < gap).groupBy("source_no").agg(
         F.min(F.struct(F.abs(gap - F.col("size")), "key")).alias("closing"))
@@ -102,13 +109,15 @@ def mix(docs: DataFrame, labels: DataFrame, seed: int = 7, buckets: int = BUCKET
         "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)).withColumn(
         "rest", F.col("target") - F.col("epochs") * F.col("source_size")).write.parquet(f"{folder}/plan")
     plan = spark.read.parquet(f"{folder}/plan")
-    numbered = rows.join(plan, rows["source"].eqNullSafe(plan["source"])).select(
+    sources = plan.count()
+    known = F.broadcast(plan) if sources <= FEW_SOURCES else plan
+    numbered = rows.join(known, rows["source"].eqNullSafe(known["source"])).select(
         "doc_id", "size", "key", "source_no", "source_size", "target", "epochs")
-    cuts = _cut_keys(numbered.select("source_no", "size", "key"), plan, buckets)
+    cuts = _cut_keys(numbered.select("source_no", "size", "key"), plan, sources, buckets)
     bucket = F.floor(buckets * F.col("key") / (1 + F.col("key")))
     sampled = (bucket < F.col("last")) | (bucket == F.col("last")) & (F.col("key") <= F.col("key_in_last")) | (F.col("key") == F.col("closing"))
     copies = (F.col("epochs") + F.when(sampled, 1).otherwise(0)).cast("int")
-    return numbered.join(cuts, "source_no", "left").select(
+    return _with_source(numbered, cuts, sources, "left").select(
         "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
