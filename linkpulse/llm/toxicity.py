@@ -125,16 +125,16 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     return np.concatenate(([w[0] - (w[1:] * mean / spread).sum()], w[1:] / spread))
 
 
-def train(texts: Sequence[str], labels: Sequence[int]) -> ToxicityModel:
+def train(texts: Sequence[str], labels: Sequence[int], share: float) -> ToxicityModel:
     """Learns from labelled texts: two thirds make the dictionaries, the rest fits the curve.
 
-    With too few texts of a kind to learn from, every text gets the share of
-    toxic labels as its score.
+    ``share`` is how much of all text is toxic; the sample may hold more, and
+    the curve is shifted accordingly.  With too few texts of a kind to learn
+    from, every text gets the share as its score.
     """
     data = [prepared(t) for t in texts]
     toxic = [d for i, (d, y) in enumerate(zip(data, labels)) if y and i % 3]
     ordinary = [d for i, (d, y) in enumerate(zip(data, labels)) if not y and i % 3]
-    share = (sum(labels) + 1) / (len(labels) + 2)
     base = (math.log(share / (1 - share)), 0.0, 0.0, 0.0, 0.0)
     if min(len(toxic), len(ordinary)) < 5:
         return ToxicityModel(b" " * 16, b" " * 16, base)
@@ -149,7 +149,9 @@ def train(texts: Sequence[str], labels: Sequence[int]) -> ToxicityModel:
     y = np.array([labels[i] for i in held], float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(model.ordinary, model.toxic, base)
-    return ToxicityModel(model.ordinary, model.toxic, tuple(logistic_fit(x, y).tolist()))
+    weights = logistic_fit(x, y)
+    weights[0] += math.log(share / (1 - share)) - math.log(y.mean() / (1 - y.mean()))
+    return ToxicityModel(model.ordinary, model.toxic, tuple(weights.tolist()))
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -164,7 +166,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
             .join(F.broadcast(chosen), "doc_id")  # at most 2 * sample ids
             .select("doc_id", "text", "toxic").collect())
     rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["doc_id"], r["text"]))
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows])
+    toxic, total = known.agg(F.count(F.when(F.col("toxic") == 1, 1)), F.count(F.lit(1))).first()
+    return train([r["text"] for r in rows], [r["toxic"] for r in rows], (toxic + 1) / (total + 2))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
