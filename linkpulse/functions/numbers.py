@@ -42,8 +42,10 @@ def fields_convert(fields: Column, types: Sequence[T.DataType]) -> Column:
                 .when(code == "d", v.try_cast("double").isNotNull())
                 .otherwise(F.lit(True)))
 
+    # The cast also takes Java's spellings: 1d, 5f, 0x1p3, NaN, Infinity.
+    doubles = F.concat_ws(" ", *[F.get(fields, F.lit(i)) for i, t in enumerate(types) if isinstance(t, T.DoubleType)])
     checked = F.zip_with(F.slice(fields, 1, len(types)), codes, converts)
-    return F.forall(checked, lambda ok: ok)
+    return ~doubles.rlike("[dDfFnNxX]") & F.forall(checked, lambda ok: ok)
 
 
 def sum_as_long(col) -> Column:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+# The Gregorian calendar repeats after this many days, which are 400 years.
+CYCLE_DAYS = 146_097
+# Hours from 1970 on that a timestamp can hold.
+TIMESTAMP_HOURS = 2_562_047_787
 CAL_COLS = ("year", "month", "day", "hour", "minute")
 
 
@@ -22,8 +26,10 @@ def _c(col) -> Column:
 
 
 def floor_div(col, n: int) -> Column:
-    """Integer floor of ``col / n`` as a long."""
-    return F.floor(_c(col) / F.lit(n)).cast("long")
+    """Integer floor of ``col / n`` as a long, exact for every 64-bit value."""
+    value = _c(col).cast("long")
+    below = F.when(value % F.lit(n) < 0, 1).otherwise(0)
+    return F.call_function("div", value, F.lit(n).cast("long")) - below
 
 
 def local_millis(ms, tz: str = "UTC") -> Column:
@@ -38,17 +44,19 @@ def calendar_columns(ms, tz: str = "UTC", clock: int = 24) -> dict[str, Column]:
     """year, month, day, hour, minute of an epoch-ms column.
 
     ``clock=12`` gives the hour on a 12-hour clock (0 and 12 become 12), the
-    layout of the original minute directories.
+    layout of the original minute directories.  Every 64-bit time has a date:
+    years far from today are counted on from the same calendar.
     """
     local = local_millis(ms, tz)
-    date = F.date_from_unix_date(floor_div(local, MS_PER_DAY).cast("int"))
+    days = floor_div(local, MS_PER_DAY)
+    date = F.date_from_unix_date(F.pmod(days, F.lit(CYCLE_DAYS)).cast("int"))
     hour = F.pmod(floor_div(local, MS_PER_HOUR), F.lit(24)).cast("int")
     if clock == 12:
         hour = (F.pmod(hour + F.lit(11), F.lit(12)) + F.lit(1)).cast("int")
     elif clock != 24:
         raise ValueError("clock must be 12 or 24")
     return {
-        "year": F.year(date),
+        "year": (F.year(date) + 400 * floor_div(days, CYCLE_DAYS)).cast("int"),
         "month": F.month(date),
         "day": F.dayofmonth(date),
         "hour": hour,
@@ -89,8 +97,9 @@ def hour_end_from_seconds(seconds) -> Column:
 
 
 def hour_start(ms) -> Column:
-    """Start of the UTC hour holding an epoch-ms time, as a timestamp."""
-    return F.timestamp_millis(floor_div(ms, MS_PER_HOUR) * F.lit(MS_PER_HOUR))
+    """Start of the UTC hour holding an epoch-ms time; null if no timestamp can hold it."""
+    hours = floor_div(ms, MS_PER_HOUR)
+    return F.timestamp_millis(F.when(F.abs(hours) <= TIMESTAMP_HOURS, hours) * F.lit(MS_PER_HOUR))
 
 
 def epoch_millis(ts) -> Column:

@@ -28,7 +28,7 @@ def meter_samples_of(meters: DataFrame, meter: str = CPU_METER, key: str = "grou
     """
     picked = meters.where(
         (F.col("meter_name") == meter) & F.col("value").isNotNull() & F.col(key).isNotNull())
-    return picked.select("sample_id", key, "ts", "value").dropDuplicates(["sample_id"])
+    return picked.groupBy("sample_id").agg(*[F.any_value(c).alias(c) for c in (key, "ts", "value")])
 
 
 def period_stats(samples: DataFrame, key: str, period_seconds: int = PERIOD_SECONDS) -> DataFrame:

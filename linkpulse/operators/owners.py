@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,11 @@ def _normalizer():
     return normalized
 
 
+def normalized_owner(col: str) -> Column:
+    """The owner's name in its normalized form; null stays null."""
+    return F.when(F.col(col).isNotNull(), _normalizer()(F.coalesce(F.col(col), F.lit(""))))
+
+
 def spelling_variants(*owner_columns: DataFrame) -> DataFrame:
     """Normalized owner names with two or more distinct spellings.
 

@@ -9,11 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.functions.numbers import sum_as_long
-from linkpulse.functions.time import calendar_columns, floor_div, hour_start, minute_path, minute_path_of
+from linkpulse.functions.time import (
+    MS_PER_MINUTE,
+    calendar_columns,
+    floor_div,
+    hour_start,
+    local_millis,
+    minute_path,
+    minute_path_of,
+)
 from linkpulse.operators.ranking import ordered_positions, top_k
 from linkpulse.schemas import CALENDAR, RAW_BASEINFO, RAW_DETAILS, RAW_FIELDS
 
@@ -48,11 +56,23 @@ def raw_time_partitions(nested: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def minute_counts(timed: DataFrame, time_ms: str, clock: int = 24, tz: str = "UTC") -> DataFrame:
+    """Rows per event-minute directory: ``path, n``.
+
+    Rows are counted by minute number; the path is formatted once per minute.
+    """
+    per_minute = timed.groupBy(floor_div(local_millis(time_ms, tz), MS_PER_MINUTE).alias("_minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(time_ms).alias("_first"))
+    paths = per_minute.select(minute_path("_first", tz, clock).alias("path"), "n")
+    if clock == 24 and tz == "UTC":
+        return paths
+    return paths.groupBy("path").agg(F.sum("n").cast("long").alias("n"))  # several minutes share a directory
+
+
 def count_records_per_minute(nested: DataFrame, clock: int = 24, tz: str = "UTC") -> DataFrame:
     """Samples per event-minute directory; ``clock=12`` folds hours onto a 12-hour clock."""
     timed = nested.where(_eventtime(nested).isNotNull())
-    return timed.groupBy(minute_path("details.eventtime", tz, clock).alias("path")).agg(
-        F.count(F.lit(1)).alias("n"))
+    return minute_counts(timed, "details.eventtime", clock, tz)
 
 
 def count_minute_groups(nested: DataFrame) -> DataFrame:
@@ -126,7 +146,7 @@ def interface_daily_peaks(nested: DataFrame, percentage: float = 0.95, accuracy:
     """
     flat = flatten_raw(nested, ["hostname", "ifindex", "eventtime", "input_util", "output_util"])
     flat = flat.where(F.col("eventtime").isNotNull())
-    day = F.date_from_unix_date(floor_div("eventtime", 86_400_000).cast("int"))
+    day = event_day("eventtime")
     tag = int(round(percentage * 100))
     return flat.groupBy("hostname", "ifindex", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_samples"),
@@ -137,6 +157,31 @@ def interface_daily_peaks(nested: DataFrame, percentage: float = 0.95, accuracy:
     )
 
 
+def event_day(time_ms: str) -> Column:
+    """UTC date of an epoch-ms time; null if a date cannot hold it."""
+    days = floor_div(time_ms, 86_400_000)
+    return F.date_from_unix_date(F.when(F.abs(days) < 2**31, days).cast("int"))
+
+
+def interface_utilization_trend(nested: DataFrame) -> DataFrame:
+    """Per interface and UTC day, peak and 95th percentile utilization and their change from the day before.
+
+    The percentile is the smallest measured value that at least 95 % of the
+    day's values do not exceed.  A change is null if the interface has no value
+    on the previous calendar day.
+    """
+    flat = flatten_raw(nested, ["hostname", "ifindex", "eventtime", "input_util", "output_util"])
+    daily = flat.where(F.col("eventtime").isNotNull()).groupBy("hostname", "ifindex", event_day("eventtime").alias("day")).agg(
+        *[c for side, util in (("in", "input_util"), ("out", "output_util")) for c in (
+            F.max(util).alias(f"peak_{side}"),
+            F.expr(f"percentile_disc(0.95) WITHIN GROUP (ORDER BY {util})").alias(f"p95_{side}"))])
+    history = Window.partitionBy("hostname", "ifindex").orderBy("day")
+    follows = F.date_diff("day", F.lag("day").over(history)) == 1
+    values = ("peak_in", "p95_in", "peak_out", "p95_out")
+    return daily.select("hostname", "ifindex", "day", *values, *[
+        F.when(follows, F.col(v) - F.lag(v).over(history)).alias(f"{v}_change") for v in values])
+
+
 def error_discard_hourly_totals(nested: DataFrame) -> DataFrame:
     """Errors and discards summed per interface and hour as longs, nulls as 0."""
     counts = ["in_errors", "out_errors", "in_discards", "out_discards"]

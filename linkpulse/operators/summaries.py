@@ -12,6 +12,7 @@ task to the exchange.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from linkpulse.functions.numbers import sum_as_long
 from linkpulse.functions.time import hour_end_from_millis, minute_path
+from linkpulse.operators.owners import normalized_owner
 from linkpulse.operators.parsing import flatten_summaries
 from linkpulse.operators.ranking import top_k_per_group
-from linkpulse.schemas import COUNTERS
+from linkpulse.schemas import CALENDAR, COUNTERS
 
 INBOUND = ("ingt50", "ingt75", "ingt90")
 ENTITY_HOUR = ("hour_end", "own_entity")
@@ -108,6 +110,44 @@ def breach_ratios(totals: DataFrame, keys: Sequence[str] = ENTITY_HOUR, ieee: bo
     )
 
 
+def between(landed: DataFrame, time_ms: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Rows of a landed table with ``start <= event time < end``, both in UTC.
+
+    The calendar columns are compared first: on a table laid out by event
+    minute they are directories, and only those of the range are read.
+    """
+    def millis(t: dt.datetime) -> int:
+        return round(t.replace(tzinfo=t.tzinfo or dt.timezone.utc).timestamp() * 1000)
+
+    def number(year, month, day, hour, minute):
+        return (((year * 12 + month) * 31 + day) * 24 + hour) * 60 + minute
+
+    def of(t: dt.datetime) -> int:
+        return number(t.year, t.month, t.day, t.hour, t.minute)
+
+    minute = number(*(F.col(c).cast("long") for c in CALENDAR))
+    exact = (F.col(time_ms) >= millis(start)) & (F.col(time_ms) < millis(end))
+    return landed.where(minute.between(of(start), of(end)) & exact)
+
+
+def owner_range_breach_report(nested: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Per owner over the whole range, samples and inbound breach ratios; owners with any breach."""
+    flat = flatten_summaries(between(nested, "sampleinfo.eventtime", start, end))
+    totals = flat.groupBy("own_entity").agg(*[sum_as_long(c).alias(c) for c in ("num_samples", *INBOUND)])
+    return breach_ratios(totals, ("own_entity", "num_samples"))
+
+
+def owner_canonical_rollup(flat: DataFrame) -> DataFrame:
+    """Hourly inbound breach ratios per owner, all spellings of a name folded into one.
+
+    Names are folded after the totals per spelling, so each spelling is
+    normalized once per hour and not once per row.
+    """
+    totals = hourly_totals(flat).withColumn("owner", normalized_owner("own_entity"))
+    folded = totals.groupBy("hour_end", "owner").agg(*[F.sum(c).cast("long").alias(c) for c in ("num_samples", *INBOUND)])
+    return breach_ratios(folded, ("hour_end", "owner"))
+
+
 def hourly_measure_lists(flat: DataFrame) -> DataFrame:
     """Per hour, every (owner, six counters) tuple, duplicates kept, sorted.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpulse.operators import framing as FR
+from linkpulse.functions.text import data_line_count
 from linkpulse.schemas import RAW_FEED
 from linkpulse.session import new_work_dir
 from linkpulse.sinks import write_messages, write_table
@@ -19,19 +20,21 @@ from linkpulse.sources.tables import export_entries
 
 
 def run_line_publish(entries: DataFrame, target: str, kind: str = "files", report: str | None = None,
-                     cap: int | None = FR.LINE_MODE_CAP, feed: str = RAW_FEED) -> DataFrame:
+                     cap: int | None = None, feed: str = RAW_FEED) -> DataFrame:
     """Line mode: sends each data line of the feed's entries as one message.
 
     Writes the messages to ``target`` (brokers for ``kind="kafka"``, a folder
     for ``kind="files"``) and, if ``report`` is given, lines and bytes sent
-    per entry.  Returns the messages.
+    per entry and the lines held back by ``cap``.  Returns the messages.
     """
     msgs = FR.line_messages(entries, feed=feed, cap=cap)
     write_messages(msgs, target, kind=kind, acks="1")
     if report:
         per_entry = msgs.groupBy("archive", "entry").agg(
             F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("value")).cast("long").alias("n_bytes"))
-        write_table(per_entry, report)
+        held = F.greatest(data_line_count("text") - cap, F.lit(0)) if cap is not None else F.lit(0)
+        lines = FR.entries_of_feed(entries, feed).select("archive", "entry", held.cast("long").alias("n_held_back"))
+        write_table(lines.join(per_entry, ["archive", "entry"], "left"), report)
     return msgs
 
 
@@ -50,7 +53,8 @@ def run_file_publish(entries: DataFrame, target: str, kind: str = "files",
 def archive_line_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the raw feed line by line to a captured bus; returns the messages sent."""
     work = new_work_dir(spark, "line-publish")
-    return run_line_publish(export_entries(spark, root), f"{work}/bus", report=f"{work}/sent_per_entry")
+    return run_line_publish(export_entries(spark, root), f"{work}/bus", report=f"{work}/sent_per_entry",
+                            cap=FR.LINE_MODE_CAP)
 
 
 def archive_file_publish(spark: SparkSession, root: str) -> DataFrame:

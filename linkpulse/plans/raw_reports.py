@@ -75,3 +75,8 @@ def owner_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     raw_owners = raw_samples(spark, root).select(F.col("baseinfo.owning_entity"))
     summary_owners = interface_summaries(spark, root).select(F.col("baseinfo.own_entity"))
     return O.spelling_variants(raw_owners, summary_owners)
+
+
+def interface_utilization_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily peak and 95th percentile utilization per interface with the change from the day before."""
+    return R.interface_utilization_trend(raw_samples(spark, root))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkpulse.functions.numbers import sum_as_long
 from linkpulse.operators import summaries as S
 from linkpulse.operators import parsing as P
-from linkpulse.schemas import COUNTERS
+from linkpulse.schemas import COUNTERS, INTERFACE_SUMMARIES_SCHEMA
 from linkpulse.session import new_work_dir
 from linkpulse.sinks import write_by_minute, write_table
 from linkpulse.sources.tables import summary_lines
@@ -114,4 +114,4 @@ def summary_text_landing_job(spark: SparkSession, root: str) -> DataFrame:
     """Lands the summary export and returns the landed rows read back, flattened."""
     outputs = run_summary_landing_job(summary_lines(spark, root), new_work_dir(spark, "summary-landing"),
                                       on_error="quarantine")
-    return P.flatten_summaries(spark.read.parquet(outputs.summaries))
+    return P.flatten_summaries(spark.read.schema(INTERFACE_SUMMARIES_SCHEMA).parquet(outputs.summaries))

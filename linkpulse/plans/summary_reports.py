@@ -6,6 +6,8 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkpulse.operators import summaries as S
@@ -92,3 +94,14 @@ def worst_interfaces_per_hour(spark: SparkSession, root: str) -> DataFrame:
 def group_summary_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Per event minute, the sorted list of its summaries."""
     return S.group_summary_by_minute(interface_summaries(spark, root))
+
+
+def owner_range_breach_report(spark: SparkSession, root: str, start: dt.datetime = dt.datetime(2026, 3, 2, 22, 30),
+                              end: dt.datetime = dt.datetime(2026, 3, 4, 6, 15)) -> DataFrame:
+    """Inbound breach ratios per owner over a stretch of time (UTC, end exclusive)."""
+    return S.owner_range_breach_report(interface_summaries(spark, root), start, end)
+
+
+def owner_canonical_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly inbound breach ratios per owner with all spellings folded into one."""
+    return S.owner_canonical_rollup(_flat(spark, root))

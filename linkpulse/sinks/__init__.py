@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpulse.functions.time import MS_PER_MINUTE, floor_div
 from linkpulse.schemas import CALENDAR
 
 
@@ -20,6 +21,15 @@ def by_time_range(df: DataFrame, *time_cols, partitions: int | None = None) -> D
     return df.repartitionByRange(n, *time_cols)
 
 
+def by_minute(df: DataFrame, time_ms: str, spread: int = 2) -> DataFrame:
+    """Deals rows of a stream to tasks by event minute, each minute to up to ``spread`` tasks.
+
+    Unlike ranges this needs no sampling, so a batch is read and parsed once.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, floor_div(time_ms, MS_PER_MINUTE), F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
+
+
 def write_by_minute(df: DataFrame, root: str, mode: str = "append", levels: int = len(CALENDAR)) -> None:
     """Parquet under ``year=/month=/day=/hour=/minute=`` directories.
 
@@ -31,7 +41,8 @@ def write_by_minute(df: DataFrame, root: str, mode: str = "append", levels: int
     """
     if not 1 <= levels <= len(CALENDAR):
         raise ValueError("levels must be between 1 and 5")
-    df = by_time_range(df, *[F.col(c) for c in CALENDAR])
+    # The hash splits a minute that holds more than a task's share of the rows.
+    df = by_time_range(df, *[F.col(c) for c in CALENDAR], F.xxhash64(*[c for c in df.columns if c not in CALENDAR]))
     df.write.mode(mode).partitionBy(*CALENDAR[:levels]).parquet(root)
 
 
@@ -67,6 +78,10 @@ def write_text_report(df: DataFrame, path: str) -> None:
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def show_report(df: DataFrame, rows: int = 50) -> None:
-    """Prints a report to the console, as a console sink would."""
-    df.show(rows, truncate=False)
+def show_report(df: DataFrame, rows: int | None = None) -> None:
+    """Prints a report to the console: every row, or the first ``rows`` and how many were left out."""
+    total = df.count()
+    shown = total if rows is None else min(rows, total)
+    df.show(shown, truncate=False)
+    if shown < total:
+        print(f"{total - shown} more rows")

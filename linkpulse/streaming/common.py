@@ -7,9 +7,12 @@ live ingest does) or catches up with everything available and stops
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 LIVE_TRIGGER = "20 seconds"
 CATCH_UP = "available_now"
@@ -44,19 +47,39 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(path))
 
 
-def progress_row(p) -> dict:
-    """Figures of one batch from a ``StreamingQueryProgress``."""
-    observed = {}
-    for name, row in (p.observedMetrics or {}).items():
-        observed.update({f"{name}.{k}": v for k, v in row.asDict().items()})
-    return {
-        "batch_id": int(p.batchId),
-        "num_input_rows": int(p.numInputRows),
-        "duration_ms": int((p.durationMs or {}).get("triggerExecution", 0)),
-        "observed": observed,
-    }
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a job has written under ``path``; no rows if it has written nothing yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_per_key(written: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the last batch that wrote each key."""
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return written.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
+
+
+class IdleReports(StreamingQueryListener):
+    """Calls ``report`` with the id of a query each time a trigger finds no new data.
+
+    Register it with ``spark.streams.addListener``.
+    """
+
+    def __init__(self, report: Callable[[str], None] = print):
+        self.report = report
+
+    def onQueryStarted(self, event) -> None:
+        """Nothing to report."""
+
+    def onQueryProgress(self, event) -> None:
+        """Batches with data report themselves."""
 
+    def onQueryIdle(self, event) -> None:
+        self.report(f"{event.id}: no new data")
 
-def progress_rows(query: StreamingQuery) -> list[dict]:
-    """Figures of the batches a query has run (the most recent ones Spark keeps)."""
-    return [progress_row(p) for p in query.recentProgress]
+    def onQueryTerminated(self, event) -> None:
+        """Nothing to report."""

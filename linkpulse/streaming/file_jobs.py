@@ -20,21 +20,37 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from linkpulse.functions.numbers import sum_as_long
 from linkpulse.functions.time import hour_end_from_millis, minute_path_of
 from linkpulse.operators import summaries as S
 from linkpulse.operators.framing import explode_text_lines
 from linkpulse.operators.parsing import nest_raw, nest_summaries, parse_raw_lines, parse_summary_stream_lines
-from linkpulse.schemas import CALENDAR, RAW_FEED, SUMMARY_FEED
+from linkpulse.schemas import (
+    CALENDAR,
+    INTERFACE_SUMMARIES_SCHEMA,
+    MESSAGE_SCHEMA,
+    RAW_FEED,
+    RAW_SAMPLES_SCHEMA,
+    SUMMARY_FEED,
+)
 from linkpulse.session import new_work_dir
-from linkpulse.sinks import by_time_range, write_text_report
+from linkpulse.sinks import by_minute, write_text_report
 from linkpulse.sources.messages import read_message_file_stream
 from linkpulse.sources.tables import stream_path
-from linkpulse.streaming.common import CATCH_UP, LIVE_TRIGGER, finish, with_trigger, write_batch
+from linkpulse.streaming.common import (
+    CATCH_UP,
+    LIVE_TRIGGER,
+    finish,
+    latest_per_key,
+    read_written,
+    with_trigger,
+    write_batch,
+)
 
 MESSAGE_ID = ("topic", "partition", "offset")
 
@@ -70,9 +86,9 @@ def start_document_landing(messages: DataFrame, paths: DocumentLandingPaths,
     summ = parse_summary_stream_lines(summary_lines, on_error="quarantine", carry=(*MESSAGE_ID, "line"))
     ck = paths.checkpoint
     queries = [
-        _sink(nest_raw(by_time_range(raw.records, "eventtime")), paths.raw, f"{ck}/raw", trigger, CALENDAR),
+        _sink(nest_raw(by_minute(raw.records, "eventtime")), paths.raw, f"{ck}/raw", trigger, CALENDAR),
         _sink(raw.rejects, paths.raw_rejects, f"{ck}/raw_rejects", trigger),
-        _sink(nest_summaries(by_time_range(summ.records, "eventtime")), paths.summaries, f"{ck}/summary",
+        _sink(nest_summaries(by_minute(summ.records, "eventtime")), paths.summaries, f"{ck}/summary",
               trigger, CALENDAR),
         _sink(summ.rejects, paths.summary_rejects, f"{ck}/summary_rejects", trigger),
     ]
@@ -83,17 +99,19 @@ def start_document_landing(messages: DataFrame, paths: DocumentLandingPaths,
 
 def landed_minute_counts(spark: SparkSession, paths: DocumentLandingPaths) -> DataFrame:
     """Rows landed per feed and minute directory."""
-    def per_path(path: str, feed: str) -> DataFrame:
-        landed = spark.read.parquet(path)
+    def per_path(path: str, feed: str, schema: StructType) -> DataFrame:
+        landed = read_written(spark, path, schema)
         return landed.groupBy(F.lit(feed).alias("feed"), minute_path_of(*CALENDAR).alias("path")).agg(
             F.count(F.lit(1)).alias("n"))
-    return per_path(paths.raw, "raw").unionByName(per_path(paths.summaries, "summary"))
+    return per_path(paths.raw, "raw", RAW_SAMPLES_SCHEMA).unionByName(
+        per_path(paths.summaries, "summary", INTERFACE_SUMMARIES_SCHEMA))
 
 
-def _summary_records(messages: DataFrame) -> DataFrame:
+def _summary_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid summary records with the end of their hour, and the rejected lines."""
     lines = file_lines(messages.where(F.col("topic") == SUMMARY_FEED))
-    parsed = parse_summary_stream_lines(lines, on_error="quarantine", carry=())
-    return parsed.records.withColumn("hour_end", hour_end_from_millis("eventtime"))
+    parsed = parse_summary_stream_lines(lines, on_error="quarantine", carry=(*MESSAGE_ID, "line"))
+    return parsed.records.withColumn("hour_end", hour_end_from_millis("eventtime")), parsed.rejects
 
 
 def _totals(df: DataFrame, keys) -> DataFrame:
@@ -110,6 +128,11 @@ class RatioPaths:
     batch_counts: str | None = None
     batch_ratios: str | None = None
 
+    @property
+    def rejects(self) -> str:
+        """Where rejected lines go."""
+        return f"{self.totals}_rejects"
+
 
 def start_entity_ratios(messages: DataFrame, paths: RatioPaths, trigger: str = LIVE_TRIGGER,
                         watermark: str | None = None) -> StreamingQuery:
@@ -120,7 +143,8 @@ def start_entity_ratios(messages: DataFrame, paths: RatioPaths, trigger: str = L
     closed and their state dropped, which bounds the state of a long-lived
     job at the price of ignoring files later than that.
     """
-    records = _summary_records(messages)
+    records, rejects = _summary_records(messages)
+    finish(_sink(rejects, paths.rejects, f"{paths.checkpoint}/rejects", trigger), trigger)
     keys = list(S.ENTITY_HOUR)
     if watermark:
         records = records.withColumn("_hour", F.timestamp_seconds("hour_end")).withWatermark("_hour", watermark)
@@ -131,20 +155,25 @@ def start_entity_ratios(messages: DataFrame, paths: RatioPaths, trigger: str = L
         write_batch(batch.drop("_hour"), paths.totals, batch_id)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(per_batch)
-              .option("checkpointLocation", paths.checkpoint))
+              .option("checkpointLocation", f"{paths.checkpoint}/totals"))
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
+def _totals_schema(spark: SparkSession, keys) -> StructType:
+    """Schema of the totals that a ratio job writes."""
+    records, _ = _summary_records(spark.createDataFrame([], MESSAGE_SCHEMA))
+    return _totals(records, keys).withColumn("batch_id", F.lit(0).cast("long")).schema
+
+
 def latest_totals(spark: SparkSession, path: str, keys) -> DataFrame:
     """The last written running totals of every key."""
-    written = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return written.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    return latest_per_key(read_written(spark, path, _totals_schema(spark, keys)), keys)
 
 
 def start_interface_ratios(messages: DataFrame, paths: RatioPaths, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
     """Per batch: parsed record count, partial totals and ratio rows per hour and interface."""
-    records = _summary_records(messages)
+    records, rejects = _summary_records(messages)
+    finish(_sink(rejects, paths.rejects, f"{paths.checkpoint}/rejects", trigger), trigger)
     keys = list(S.INTERFACE_HOUR)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -160,13 +189,13 @@ def start_interface_ratios(messages: DataFrame, paths: RatioPaths, trigger: str
         finally:
             batch.unpersist()
 
-    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", paths.checkpoint)
+    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{paths.checkpoint}/totals")
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
 def summed_totals(spark: SparkSession, path: str, keys) -> DataFrame:
     """Totals over all batches from the per-batch partials."""
-    written = spark.read.parquet(path)
+    written = read_written(spark, path, _totals_schema(spark, keys))
     return written.groupBy(*keys).agg(
         *[F.sum(c).cast("long").alias(c) for c in ("num_samples", *S.INBOUND)])
 

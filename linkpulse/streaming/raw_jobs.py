@@ -21,14 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkpulse.operators.parsing import nest_raw, parse_raw_lines
-from linkpulse.schemas import CALENDAR, RAW_LINE_TOPIC
+from linkpulse.operators.raw import minute_counts
+from linkpulse.schemas import CALENDAR, RAW_LINE_TOPIC, RAW_SAMPLES_SCHEMA
 from linkpulse.session import new_work_dir
-from linkpulse.sinks import by_time_range
+from linkpulse.sinks import by_minute, show_report
 from linkpulse.sources.messages import read_message_file_stream
 from linkpulse.sources.tables import stream_path
-from linkpulse.streaming.common import CATCH_UP, LIVE_TRIGGER, finish, with_trigger, write_batch
+from linkpulse.streaming.common import CATCH_UP, LIVE_TRIGGER, finish, read_written, with_trigger, write_batch
 
 MESSAGE_ID = ("topic", "partition", "offset")
+COUNTS = "path string, n long, batch_id long"
+
+
+def _needs_reject_output(on_error: str, rejects: str | None) -> None:
+    if on_error == "quarantine" and not rejects:
+        raise ValueError("quarantine mode needs a path for rejected lines")
 
 
 @dataclass(frozen=True)
@@ -47,15 +54,17 @@ def start_minute_counts(messages: DataFrame, paths: MinuteCountPaths, on_error:
     ``"quarantine"`` it goes to ``paths.rejects``.
     """
 
+    _needs_reject_output(on_error, paths.rejects)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            parsed = parse_raw_lines(batch, on_error=on_error, carry=MESSAGE_ID)
-            counts = parsed.records.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+            parsed = parse_raw_lines(batch, on_error=on_error, carry=MESSAGE_ID, calendar=False)
+            counts = minute_counts(parsed.records, "eventtime")
             if echo:
-                counts.withColumn("batch_id", F.lit(batch_id)).show(truncate=False)
+                show_report(counts.withColumn("batch_id", F.lit(batch_id)))
             write_batch(counts, paths.counts, batch_id)
-            if on_error == "quarantine" and paths.rejects:
+            if on_error == "quarantine":
                 write_batch(parsed.rejects, paths.rejects, batch_id)
         finally:
             batch.unpersist()
@@ -81,15 +90,16 @@ def start_raw_landing(messages: DataFrame, paths: LandingPaths, on_error: str =
     repeated batch.  A stateless query runs no batch when nothing arrived,
     so an idle feed writes nothing.
     """
+    _needs_reject_output(on_error, paths.rejects)
     parsed = parse_raw_lines(messages.select(*MESSAGE_ID, "value"), on_error=on_error, carry=())
     records = (
-        nest_raw(by_time_range(parsed.records, "eventtime")).writeStream.format("parquet")
+        nest_raw(by_minute(parsed.records, "eventtime")).writeStream.format("parquet")
         .partitionBy(*CALENDAR)
         .option("checkpointLocation", f"{paths.checkpoint}/records")
         .outputMode("append")
     )
     queries = [with_trigger(records, trigger).start(paths.table)]
-    if on_error == "quarantine" and paths.rejects:
+    if on_error == "quarantine":
         rejects = (
             parsed.rejects.writeStream.format("parquet")
             .option("checkpointLocation", f"{paths.checkpoint}/rejects")
@@ -117,13 +127,13 @@ def _run_minute_counts(spark: SparkSession, root: str) -> MinuteCountPaths:
 def raw_minute_count_stream(spark: SparkSession, root: str) -> DataFrame:
     """Catches up with the backup topic and returns valid records per event minute."""
     paths = _run_minute_counts(spark, root)
-    return spark.read.parquet(paths.counts).groupBy("path").agg(F.sum("n").cast("long").alias("n"))
+    return read_written(spark, paths.counts, COUNTS).groupBy("path").agg(F.sum("n").cast("long").alias("n"))
 
 
 def raw_minute_counts_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """Catches up with the backup topic and returns the per-batch counts as printed live."""
     paths = _run_minute_counts(spark, root)
-    return spark.read.parquet(paths.counts).select("batch_id", "path", "n")
+    return read_written(spark, paths.counts, COUNTS).select("batch_id", "path", "n")
 
 
 def raw_minute_landing_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -131,4 +141,4 @@ def raw_minute_landing_stream(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "raw-landing")
     paths = LandingPaths(f"{work}/raw_samples", f"{work}/rejects", f"{work}/checkpoint")
     start_raw_landing(_raw_line_stream(spark, root), paths, trigger=CATCH_UP)
-    return spark.read.parquet(paths.table).select(*CALENDAR, "baseinfo", "details")
+    return read_written(spark, paths.table, RAW_SAMPLES_SCHEMA).select(*CALENDAR, "baseinfo", "details")
