@@ -32,7 +32,7 @@ PACKED_SHARE = 0.9
 FILE_IDS = 4_000_000
 MAGIC = b"PFORIDS1"
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 #: Unicode white space, as the byte-level tokenizers split at it.
 SPACES = "\t-\r \x85\xa0  -     　"
@@ -90,7 +90,10 @@ class WordEncoder:
         return b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(shown)])
 
     def _pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.PIECES.findall(text)))
+        pieces = self.PIECES.findall(text)
+        if len(pieces) == 1:
+            return self._piece(text)
+        return b"".join([self.words[p[1:]] if p[0] == " " and len(p) > 1 else self.pieces[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
