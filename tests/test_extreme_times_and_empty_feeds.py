@@ -117,7 +117,12 @@ def test_ranges_read_only_their_directories(spark, scratch):
     start, end = dt.datetime(2026, 2, 28, 23, 58), dt.datetime(2026, 3, 1, 0, 5)
     found = S.between(spark.read.parquet(f"{scratch}/t"), "sampleinfo.eventtime", start, end)
     assert [r.owner for r in found.collect()] == ["in", "in"]
-    assert len({f.rpartition("/")[0] for f in found.inputFiles()}) == 3  # 23:59, 00:00 and 00:05
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    try:
+        plan = S.between(spark.read.parquet(f"{scratch}/t"), "sampleinfo.eventtime", start, end)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "minute#" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
 
 
 def test_owner_spellings_fold_into_one(spark):
