@@ -2,9 +2,10 @@
 
 Documents link when their 64-bit fingerprints differ in at most ``distance``
 bits.  The search uses a hierarchical index.  Its top level splits the 64 bits
-into ``distance + 2`` fields: two fingerprints within the distance agree in at
-least two whole fields, so for each pair of fields the fingerprints that share
-the masked bits form one node.  Below it the members are sorted by Gray rank,
+into ``distance + 4`` fields: two fingerprints within the distance agree in at
+least four whole fields, so for each choice of four the fingerprints that share
+the masked bits form one node.  The bits left free bound how many distinct
+fingerprints a node can hold.  Below it the members are sorted by Gray rank,
 which puts similar bit patterns side by side, and runs of 16 form nodes, runs
 of 16 nodes the next level, and so on.  A node keeps the bits that all its
 members share and its ancestors do not have yet.  A search goes down the levels
@@ -22,9 +23,10 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpulse.llm.text import whole_text
@@ -79,6 +81,15 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(compute, "doc_id long, bits long")
 
 
+def simhash_column(text: Column, width: int = SHINGLE_WORDS) -> Column:
+    """Column with the fingerprint of each text as a signed 64-bit integer."""
+    @F.pandas_udf("long")
+    def compute(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.fromiter((simhash(x.encode(), width) for x in texts), np.uint64, len(texts)).view(np.int64))
+
+    return compute(whole_text(text))
+
+
 def node_masks(distance: int = DISTANCE) -> list[int]:
     """Masks of the top nodes; fingerprints within the distance agree under at least one."""
     fields = distance + 4
@@ -230,6 +241,19 @@ def connected(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, distance: int) -> DataFrame:
+    """``doc_id, bits``, the ``root`` fingerprint of its group and ``component_id``, per document."""
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "fingerprints")
+    fingerprints(docs, id_col, text_col, width).write.parquet(path)
+    rows = spark.read.parquet(path)
+    first = rows.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    roots = connected(links(first.select("bits"), distance))
+    rooted = first.join(roots, F.col("bits") == F.col("a"), "left").select("bits", "first", F.coalesce("b", "bits").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return rows.join(rooted.join(smallest, "root").select("bits", "root", "component_id"), "bits")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """One row per document: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``.
@@ -240,19 +264,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     passed over when the smallest is chosen; repeated rows each give a row;
     other columns are ignored.
     """
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "fingerprints")
-    fingerprints(docs, id_col, text_col, width).write.parquet(path)
-    rows = spark.read.parquet(path)
-    first = rows.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    roots = connected(links(first.select("bits"), distance))
-    rooted = first.join(roots, F.col("bits") == F.col("a"), "left").select("bits", "first", F.coalesce("b", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(rooted.join(smallest, "root").select("bits", "component_id"), "bits").select(
+    return _grouped(docs, id_col, text_col, width, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id, with all its columns."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+def without_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """Of each group of near-duplicates one row with the smallest id, with all its columns.
+
+    Where rows repeat an id, also with different texts, still exactly one row
+    of each group stays.  Null ids are taken only in groups without others.
+    """
+    found = _grouped(docs, "doc_id", "text", width, distance)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max(first).alias("stays")).where("stays")
+
+    def having(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["doc_id"]), "left_semi")
+
+    unique = having(ids.where("n = 1").select("doc_id"))
+    repeated = ids.where("n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return unique
+    # Rows that share an id are told apart by their fingerprints.
+    rows = having(repeated).select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    rows = rows.withColumn("bits", simhash_column(F.col("doc.text"), width))
+    firsts = found.where(first).select("doc_id", "bits", "root").distinct()
+    one = rows.join(firsts, F.col("doc.doc_id").eqNullSafe(firsts["doc_id"]) & (rows["bits"] == firsts["bits"])).groupBy(
+        "root").agg(F.first("doc").alias("doc"))
+    return unique.unionByName(one.select("doc.*"))

@@ -74,6 +74,15 @@ def test_near_groups(spark):
     assert N.near_duplicates(documents(spark, texts).where(F.lit(False))).count() == 0
 
 
+def test_one_row_of_each_near_group_stays_when_ids_repeat(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (4, b), (0, c), (None, c), (5, None), (None, prose(rng, 50)), (None, prose(rng, 50))]
+    kept = N.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept if r.doc_id is not None), key=str) == [(0, c), (1, a), (3, b), (5, None)]
+    assert {r.text for r in kept if r.doc_id is None} == {rows[-2][1], rows[-1][1]} and len(kept) == 6
+
+
 def test_index_finds_every_close_pair():
     rng = np.random.default_rng(1)
     bits = []
