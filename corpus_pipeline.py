@@ -52,8 +52,9 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Applies all stages to the documents of a folder."""
     docs = read_table(spark, root, "documents")
+    folder = new_work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{new_work_dir(spark, 'corpus')}/{number}"
+        path = f"{folder}/{number}"
         stage(spark, docs, root).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
