@@ -102,6 +102,12 @@ def hour_start(ms) -> Column:
     return F.timestamp_millis(F.when(F.abs(hours) <= TIMESTAMP_HOURS, hours) * F.lit(MS_PER_HOUR))
 
 
+def instant(ms) -> Column:
+    """Timestamp of an epoch-ms time; null if no timestamp can hold it."""
+    ms = _c(ms)
+    return F.timestamp_millis(F.when(ms.between(-TIMESTAMP_HOURS * MS_PER_HOUR, TIMESTAMP_HOURS * MS_PER_HOUR), ms))
+
+
 def epoch_millis(ts) -> Column:
     """Epoch milliseconds of a timestamp, truncating microseconds."""
     return F.unix_millis(_c(ts))

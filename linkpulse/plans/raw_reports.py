@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkpulse.operators import billing, outages, reconciliation
 from linkpulse.operators import owners as O
 from linkpulse.operators import raw as R
-from linkpulse.sources.tables import interface_summaries, raw_samples
+from linkpulse.session import new_work_dir
+from linkpulse.sinks import write_table
+from linkpulse.sources.tables import interface_summaries, raw_samples, read_table
 
 
 def raw_time_partitions(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +83,21 @@ def owner_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def interface_utilization_trend(spark: SparkSession, root: str) -> DataFrame:
     """Daily peak and 95th percentile utilization per interface with the change from the day before."""
     return R.interface_utilization_trend(raw_samples(spark, root))
+
+
+def interface_silence_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Outages: more than two hours without a sample, per interface."""
+    return outages.interface_silence_periods(raw_samples(spark, root))
+
+
+def owner_burst_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Bandwidth to bill per owner, by the 95th percentile of five-minute slots."""
+    return billing.owner_burst_billing(raw_samples(spark, root))
+
+
+def summary_vs_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported summaries against raw samples per interface and hour; sets summaries of unknown sources aside."""
+    found = reconciliation.reconcile(
+        raw_samples(spark, root), read_table(spark, root, "host_summaries"), read_table(spark, root, "source_hosts"))
+    write_table(found.unknown_sources, f"{new_work_dir(spark, 'reconciliation')}/unknown_sources")
+    return found.hours
