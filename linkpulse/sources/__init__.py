@@ -9,10 +9,10 @@ from linkpulse.sources.messages import (
 )
 from linkpulse.sources.tables import read_table, stream_path, table_path
 from linkpulse.sources.text_lines import scan_text_lines
-from linkpulse.sources.zip_entries import scan_zip_entries
+from linkpulse.sources.zip_entries import scan_zip_entries, stream_zip_entries
 
 __all__ = [
     "decode_kafka", "read_kafka_stream", "read_message_file_stream", "read_message_files",
     "read_message_stream", "read_table", "scan_text_lines", "scan_zip_entries", "stream_path",
-    "table_path",
+    "stream_zip_entries", "table_path",
 ]
