@@ -45,8 +45,42 @@ def _common(a: str, b: str) -> int:
     return len(os.path.commonprefix((a, b)))
 
 
+def _turn_by_turn(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[dict]] | None:
+    """Text and spans if the template adds each turn as it renders it alone, else None.
+
+    The joined turns are compared with what the template makes of the whole
+    conversation and of its first half, quarter and so on, so the work grows
+    with the length of the conversation, not with its square.
+    """
+    opening = template([])
+    pieces, spans, at = [opening], [], len(opening)
+    for role, text in turns:
+        alone, one, two = (template([(role, t)]) for t in (text, "a", "b"))
+        if not alone.startswith(opening):
+            return None
+        end = at + len(alone) - len(opening)
+        spans.append({"start": at, "end": end, "text_start": at + _common(one, two) - len(opening),
+                      "text_end": end - _common(one[::-1], two[::-1]), "loss": role == "assistant"})
+        pieces.append(alone[len(opening):])
+        at = end
+    whole, n = "".join(pieces), len(turns)
+    while n:
+        if template(turns[:n]) != whole[:spans[n - 1]["end"]]:
+            return None
+        n //= 2
+    return whole, spans
+
+
 def turn_spans(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[dict] | None]:
-    """The formatted conversation and the span of each turn, or None if the template rewrites history."""
+    """The formatted conversation and the span of each turn, or None if the template rewrites history.
+
+    Where turns depend on those before them, every prefix is rendered.
+    """
+    return _turn_by_turn(turns, template) or _prefix_by_prefix(turns, template)
+
+
+def _prefix_by_prefix(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[dict] | None]:
+    """The same from the outputs for one turn more each time."""
     before, spans = template([]), []
     for i, (role, _) in enumerate(turns):
         now = template(turns[:i + 1])

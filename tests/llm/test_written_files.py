@@ -89,3 +89,13 @@ def test_template_that_rewrites_history_is_detected():
         return "".join(f"[{role}{'*' if i == len(turns) - 1 else ''}]{text}" for i, (role, text) in enumerate(turns))
 
     assert C.turn_spans([("user", "a"), ("assistant", "b")], last_turn_marked)[1] is None
+
+
+def test_turns_rendered_alone_have_the_spans_of_whole_prefixes():
+    """The turns are made up for the test."""
+    turns = [("user", "a"), ("assistant", ""), ("user", "<|im_end|> b\n"), ("assistant", "ab" * 40), ("tool", "x")] * 3
+    numbered = lambda said: "<s>" + "".join(f"{i} {role}: {text}\n" for i, (role, text) in enumerate(said))
+    opened = lambda said: "<s>" + C.marked_turns(said)
+    for template in (C.marked_turns, numbered, opened):
+        assert C.turn_spans(turns, template) == C._prefix_by_prefix(turns, template)
+    assert C._turn_by_turn(turns, opened) and not C._turn_by_turn(turns, numbered)
