@@ -1,16 +1,20 @@
 """Recognizes licences in texts by their sentences.
 
-A text is cut into sentences, each is normalized and looked up among known
-licence sentences, and the sequence of identifiers is matched against ordered
-rules: a rule names the sentences that make up a licence text or notice.  The
-longest rule that fits a place wins, so a full BSD text is not also reported as
-its shorter variant.
+A text is normalized and searched for known licence sentences, and the sequence
+of their identifiers is matched against ordered rules: a rule names the
+sentences that make up a licence text or notice.  The longest rule that fits a
+place wins, so a full BSD text is not also reported as its shorter variant.
+
+A sentence may start and end at a line break as well as at a stop, so a heading
+or list above a notice does not hide it, and it may run over several lines.
 
 Everything is a column expression on the row that holds the text.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +68,33 @@ RULES = (
     ("ISC", ("isc-grant",)), ("MPL-2.0", ("mpl-2",)), ("Unlicense", ("public-domain",)),
     *((name.upper().replace(" ", "-"), (name,)) for name in SENTENCES if name.startswith("cc-")),
 )
-#: Every known sentence has one of these, so other sentences need no lookup.
+#: Every known sentence has one of these, so other texts need no search.
 HINT = "(?i)licen[cs]e|permission|redistribut|copyright|warranty|public domain|contributors"
-#: Sentences end at a blank line, or at a stop before white space (but "v. 2" goes on).
-BOUNDARY = r"(?<=[.;:!?])(?<!\bv\.)\s+|\n\s*\n"
+#: What ends a sentence for certain: a blank line, or a stop before white space (but "v. 2" goes on).
+STOP = r"""(?<!\bv)[.!?](?=["')\]]?(?:\s|$))|\n[^\p{L}\p{N}]*\n"""
+#: Where a sentence may end or go on.
+BREAK = r"\n\r\x0B\f\x85\u2028\u2029;:"
+
+
+def normalized(text: Column) -> Column:
+    """Lower-case words with one character between them.
+
+    It is ``|`` where a sentence ends, a line feed where one may end, else a
+    space.  Full stops stay inside words and numbers.
+    """
+    text = F.lower(text)
+    for pattern, mark in (
+        (STOP, "|"), (r"\.(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])\.", " "), (rf"[^\p{{L}}\p{{N}}.|{BREAK}]+", " "),
+        (rf" ?[{BREAK}][ {BREAK}]*", "\n"), (r"[ \n]?\|[ \n|]*", "|"),
+    ):
+        text = F.regexp_replace(text, pattern, mark)
+    return F.trim(text)
 
 
-def normalized(sentence: Column) -> Column:
-    """Lower case; everything but letters, digits and inner full stops becomes one space."""
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " ")
-    return F.trim(F.regexp_replace(words, r"\.(?=\s|$)", ""))
+def _any_sentence() -> str:
+    """Pattern of all known sentences in normalized text, longest first."""
+    texts = sorted(SENTENCES.values(), key=len, reverse=True)
+    return r"(?<![^|\n])(?:" + "|".join(re.escape(t).replace(r"\ ", r"[ \n]") for t in texts) + r")(?![^|\n])"
 
 
 def license_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,9 +107,8 @@ def license_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     numbers = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (text, name)])
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text")).where(F.col("text").rlike(HINT))
-    hinted = F.filter(F.split("text", BOUNDARY, -1), lambda s: s.rlike(HINT))
-    rows = rows.select("doc_id", F.transform(hinted, normalized).alias("hinted"))
-    rows = rows.select("doc_id", F.filter(F.transform("hinted", lambda s: numbers[s]), lambda i: i.isNotNull()).alias("sentences"))
+    found = F.regexp_extract_all(normalized(F.col("text")), F.lit(_any_sentence()), F.lit(0))
+    rows = rows.select("doc_id", F.transform(found, lambda s: numbers[F.translate(s, "\n", " ")]).alias("sentences"))
     rows = rows.where(F.size("sentences") > 0)
     # Matched sentences are replaced by their licence, longest rules first.
     left = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))

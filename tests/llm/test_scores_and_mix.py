@@ -51,6 +51,15 @@ def test_licences(spark):
     assert got == {0: ["MIT"], 1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: [], 4: ["Apache-2.0"]}
 
 
+def test_text_above_a_notice_does_not_hide_it(spark):
+    grant = licenses.SENTENCES["mit-grant"].replace(" copies of", "\n# copies of").replace(" without restriction", "\r\n# without restriction")
+    texts = ["# License\nReleased under the MIT License.", "- one item\n- another\nLicensed under CC BY-NC 4.0.\n- more",
+             "Notes\nThis work is licensed under the GNU General\n  Public License, version 3.", "Terms:\n# " + grant + ":\n#\n# "
+             + licenses.SENTENCES["mit-keep"] + ".", "Released under the MIT\n\nLicense."]
+    got = {r.doc_id: r.licenses for r in licenses.license_findings(documents(spark, texts)).collect()}
+    assert got == {0: ["MIT"], 1: ["CC-BY-NC-4.0"], 2: ["GPL-3.0-only"], 3: ["MIT"]}
+
+
 def test_every_licence_sentence_is_reachable(spark):
     texts = [s + "." for s in licenses.SENTENCES.values()]
     assert licenses.license_findings(documents(spark, texts)).count() == len(texts)
