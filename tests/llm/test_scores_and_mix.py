@@ -60,6 +60,23 @@ def test_text_above_a_notice_does_not_hide_it(spark):
     assert got == {0: ["MIT"], 1: ["CC-BY-NC-4.0"], 2: ["GPL-3.0-only"], 3: ["MIT"]}
 
 
+def test_usual_forms_of_notices(spark):
+    gnu = ("This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}General Public\n"
+           " * License as published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.")
+    bsd = [licenses.SENTENCES[s] + "." for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")]
+    bsd[3] = bsd[3].replace("the copyright holder", "Example Works Inc.")
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Released under the BSD License": ["BSD"], "Licensed under the GNU General Public License, version 3": ["GPL-3.0-only"],
+        gnu.format("", 2): ["GPL-2.0-or-later"], gnu.format("Lesser ", 2.1): ["LGPL-2.1-or-later"],
+        "This server is released under the GNU AGPLv3.": ["AGPL-3.0-only"], "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "\n".join(f"{i}. {s}" for i, s in enumerate(bsd)): ["BSD-3-Clause"], "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": ["GPL-3.0-only"],
+        "Licensed under the GPL\n2. Installation": ["GPL"], "This is not licensed under the MIT License.": None, "Released under MIT supervision": None,
+    }
+    got = {r.doc_id: r.licenses for r in licenses.license_findings(documents(spark, list(cases))).collect()}
+    assert {text: got.get(i) for i, text in enumerate(cases)} == cases
+
+
 def test_every_licence_sentence_is_reachable(spark):
     texts = [s + "." for s in licenses.SENTENCES.values()]
     assert licenses.license_findings(documents(spark, texts)).count() == len(texts)
