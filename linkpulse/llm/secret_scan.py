@@ -6,8 +6,9 @@ for an entropy test: a window slides over it, character counts are updated by
 the one character that enters and the one that leaves, and the Shannon entropy
 follows from the counts.  Windows over a hexadecimal candidate are held to a
 lower threshold than windows over a mixed alphabet, whose random strings reach
-higher values.  Candidates on the allow list (UUIDs, placeholders, integrity
-hashes) are suppressed.
+higher values.  Stretches on the allow list (UUIDs, placeholders, integrity
+hashes) are cut out first, and what is left of the candidate is tested, so that
+a harmless part cannot hide a key next to it.
 
 Everything is a column expression on the row that holds the text: no shuffle,
 and no Python on the executors.
@@ -34,12 +35,13 @@ WINDOW = 20
 #: Bits per character from which a window counts as random.
 HEX_BITS = 3.0
 MIXED_BITS = 3.8
+#: Stretches of a candidate that are no secret; what stands before and after them is tested on its own.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|placeholder|changeme|dummy",
-    r"^sha(1|256|384|512)-",
-    r"(.)\1{7}",
-    r"(?i)abcdefgh|0?12345678",
+    r"(.)\1{7,}",
+    r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z+])(?i:[0-9a-z+]*?(?:example|placeholder|changeme|dummy)[0-9a-z+]*)",
+    r"^sha(?:1|256|384|512)-[0-9A-Za-z+/]+=*",
+    r"(?i:abcdefgh(?:ijklmnop(?:qrstuvwxyz)?)?|0?12345678(?:90?)?)",
 )
 
 
@@ -78,6 +80,21 @@ def _matches(df: DataFrame, text: str, pattern: str, name: str) -> DataFrame:
         (e - F.length(h)).alias("start"), h.alias("hit")))).drop("_hit", "_gap", "_end")
 
 
+def _without(match: Column, pattern: str) -> Column:
+    """The pieces of a (start, hit) around all matches of ``pattern``, as (start, hit)."""
+    hit = match["hit"]
+    whole = F.array(F.struct(match["start"].alias("start"), hit.alias("hit")))
+    if not pattern:
+        return whole
+    pieces = F.split(hit, pattern, -1)
+    ends = _running_totals(F.zip_with(
+        F.slice(pieces, 1, F.size(pieces) - 1), F.regexp_extract_all(hit, F.lit(pattern), F.lit(0)),
+        lambda piece, out: F.length(piece) + F.length(out)))
+    return F.when(~hit.rlike(pattern), whole).otherwise(F.zip_with(
+        pieces, F.concat(F.array(F.lit(0)), ends),
+        lambda piece, at: F.struct((match["start"] + at).alias("start"), piece.alias("hit"))))
+
+
 def _spans(found: Column, kind: str) -> Column:
     return F.transform(found, lambda m: F.struct(
         m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"),
@@ -135,13 +152,9 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     df = _matches(df, "_text", HEX, "_hex")
     df = _matches(df, "_text", CANDIDATE, "_candidate").drop("_text")
 
-    def suspicious(m: Column) -> Column:
-        keep = m["hit"].rlike("[0-9]") & m["hit"].rlike("[A-Za-z]")
-        for pattern in allowed:
-            keep = keep & ~m["hit"].rlike(pattern)
-        return keep
-
-    df = df.withColumn("_candidate", F.filter("_candidate", suspicious))
+    df = df.withColumn("_candidate", F.filter(
+        F.flatten(F.transform("_candidate", lambda m: _without(m, "|".join(allowed)))),
+        lambda m: (F.length(m["hit"]) >= WINDOW) & m["hit"].rlike("[A-Za-z]")))
     df = df.withColumn("_stretch", F.transform("_candidate", lambda m: F.struct(
         m["start"].alias("start"),
         random_stretch(m["hit"], F.when(m["hit"].rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS)
