@@ -133,7 +133,11 @@ def _notices() -> dict[str, tuple[str, str]]:
                 found[f"{stem}-{version}-or-later"] = (f"{name} version {version} or later", f"(?:{after}{later}|{before}{later} of the {names})")
             found[f"{stem}-{version}" + "-only" * gnu] = (f"{name} version {version}", f"(?:{after}|{before} of the {names})")
         found[stem] = (name, names + r"(?! instead)(?<=licen[cs]e|gpl|mpl|epl|cddl|ofl|eupl|gfdl|bsl)" * (not stem.startswith("CC-")))
-    return {k: (f"licensed under the {name}", f"(?:{STATES}{names}|{TITLE[0]}{names}{TITLE[1]})") for k, (name, names) in (found | UNVERSIONED).items()}
+    return {k: (f"licensed under the {name}", names) for k, (name, names) in (found | UNVERSIONED).items()}
+
+
+def _notice_pattern(names: str) -> str:
+    return f"(?:{STATES}{names}|{TITLE[0]}{names}{TITLE[1]})"
 
 
 def _text_pattern(text: str) -> str:
@@ -147,7 +151,10 @@ NOTICES = _notices()
 SENTENCES = TEXTS | {name: text for name, (text, _) in NOTICES.items()}
 #: Identifier of each known sentence: pattern of its forms in normalized text.
 PATTERNS = {name: pattern.replace(" ", r"[ \n]") for name, pattern in (
-    *((name, _text_pattern(text)) for name, text in TEXTS.items()), *((name, pattern) for name, (_, pattern) in NOTICES.items()))}
+    *((name, _text_pattern(text)) for name, text in TEXTS.items()), *((name, _notice_pattern(names)) for name, (_, names) in NOTICES.items()))}
+#: Any known sentence; what notices have in common is tried once for all names.
+ANY = "|".join([*(PATTERNS[name] for name in TEXTS), _notice_pattern(
+    "(?:" + "|".join(names for _, names in NOTICES.values()) + ")").replace(" ", r"[ \n]")])
 #: Licence: its sentences in order.  Sentences in between that belong to no licence are passed over.
 RULES = (
     ("MIT", ("mit-grant", "mit-keep", "mit-warranty")), ("MIT", ("mit-grant", "mit-keep")),
@@ -197,7 +204,7 @@ def license_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sentences found complete no rule.  Texts without licence sentences, empty
     and null texts have no row; repeated rows each give a row.
     """
-    known = r"(?:\G|(?<![\p{L}\p{N}.]))(?:" + "|".join(PATTERNS.values()) + r")(?![\p{L}\p{N}])"
+    known = r"(?:\G|(?<![\p{L}\p{N}.]))(?:" + ANY + r")(?![\p{L}\p{N}])"
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text")).where(F.col("text").rlike(HINT))
     found = F.regexp_extract_all(normalized(F.col("text")), F.lit(known), F.lit(0))
     rows = rows.select("doc_id", F.transform(found, _identifier).alias("sentences"))
