@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.llm.text import whole_text
+from linkpulse.llm.text import text_groups, whole_text
 
 #: 1 marks a compared word, 0 an ignored one.
 MASKS = ("11110111", "11011011", "1101011")
@@ -151,18 +151,6 @@ class ItemIndex:
             yield t, k, -start, share
 
 
-def _groups(texts: Sequence[str | None], most: int = 1 << 18) -> Iterator[tuple[int, list[str]]]:
-    """(number of the first, texts) for runs of texts that hold about ``most`` characters together."""
-    group: list[str] = []
-    size = 0
-    for i, text in enumerate(texts):
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= most or i == len(texts) - 1:
-            yield i + 1 - len(group), group
-            group, size = [], 0
-
-
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Broadcast]:
     """The items as lists of (item_id, text), each of about ``block_chars`` characters, on every executor."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text("text").alias("text"))
@@ -194,7 +182,7 @@ def benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 found = [(ids[start + t], key, at, share)
-                         for start, texts in _groups(batch.column(1).to_pylist())
+                         for start, texts in text_groups(batch.column(1).to_pylist())
                          for t, k, at, share in index.quotes(texts, window, similarity) for key in index.keys[k]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[i] for r in found], f.type) for i, f in enumerate(columns)], schema=columns)
@@ -213,7 +201,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
             index = ItemIndex(items.value)
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                for start, texts in _groups(batch.column(at).to_pylist()):
+                for start, texts in text_groups(batch.column(at).to_pylist()):
                     clean[[start + t for t, *_ in index.quotes(texts, window, similarity)]] = False
                 yield batch.filter(pa.array(clean))
 

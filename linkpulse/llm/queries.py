@@ -13,6 +13,7 @@ from linkpulse.llm import (
     mixing,
     near_duplicates,
     secret_scan,
+    token_alignment,
     token_files,
     toxicity,
     warc,
@@ -20,11 +21,12 @@ from linkpulse.llm import (
 from linkpulse.sources import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def secrets(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +72,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document goes into the mix of sources."""
     return mixing.mix(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of every document correspond between the byte-level and the piece tokenizer."""
+    return token_alignment.alignment_report(spark, read_table(spark, root, "documents"), tokenizer_path(), tokenizer_path(PIECE_TOKENIZER))
