@@ -20,16 +20,18 @@ stays bounded however many pairs there are.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +41,13 @@ from linkpulse.llm.token_files import WordEncoder, encoder
 from linkpulse.session import new_work_dir
 
 #: Characters of text that a task aligns at once.
-GROUP_CHARS = 1 << 24
+GROUP_CHARS = 1 << 22
 #: White space beyond ASCII; texts that hold any are aligned in one piece.
 WIDE_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-#: Which bytes are ASCII white space.
-IS_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+#: How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Distinct pieces of text whose ids a worker remembers.
+REMEMBERED = 500_000
 
 
 @dataclass(frozen=True)
@@ -102,22 +106,43 @@ class TokenizerPair:
     """A byte-level tokenizer (A, a JSON file) and a piece tokenizer (B, a model file), and the bytes of their tokens."""
 
     def __init__(self, path_a: str, path_b: str):
-        self.a = encoder(path_a)
+        tokenizer = encoder(path_a).tokenizer
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         byte_of = {**{chr(b): b for b in range(256)}, **{name: b for b, name in WordEncoder.BYTE_NAMES.items()}}
-        names = self.a.tokenizer.get_vocab(with_added_tokens=False)
-        self.bytes_a = [b""] * (max(names.values()) + 1)
-        for name, i in names.items():
-            self.bytes_a[i] = bytes(map(byte_of.__getitem__, name))
+        names = tokenizer.get_vocab(with_added_tokens=False)
+        bytes_a = {i: bytes(map(byte_of.__getitem__, name)) for name, i in names.items()}
+        self.bytes_a = [bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)]
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.size_a = np.array([len(x) for x in self.bytes_a])
         self.size_b = np.array([len(x) for x in self.bytes_b])
-
-    def encode(self, texts: Sequence[str]) -> tuple[list[np.ndarray], list[list[int]]]:
-        """The ids of texts that start with a space; B adds that space itself."""
-        return ([np.frombuffer(self.a.encode(t), "<u4") for t in texts],
-                self.b.encode([t[1:] for t in texts], num_threads=1) if texts else [])
+        merges = [names["".join(m)] for m in json.loads(tokenizer.to_str())["model"]["merges"]]
+        if encoder(path_a).by_word and merges == sorted(merges):  # then ids say which merge comes first
+            ranks = tiktoken.Encoding("a", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks={x: i for i, x in bytes_a.items()}, special_tokens={})
+            self.encode_a = ranks.encode_ordinary
+        else:
+            self.encode_a = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        self.remembered: dict[bytes, tuple[bytes, bytes]] = {}
+
+    def _encode(self, texts: Sequence[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        shown = [t.decode() for t in texts]
+        for text, a, b in zip(texts, map(self.encode_a, shown), self.b.encode([t[1:] for t in shown], num_threads=1)):
+            same = b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])
+            yield (array("I", a).tobytes(), array("I", b).tobytes()) if same else (b"", b"")
+
+    def encode(self, texts: Sequence[bytes]) -> list[tuple[bytes, bytes]]:
+        """The ids in A and B of different texts that start with a space, as unsigned 32-bit integers.
+
+        Both are empty where a tokenizer does not give the text back byte by byte.
+        """
+        known = self.remembered
+        new = [t for t in texts if t not in known]
+        found = dict(zip(new, self._encode(new))) if new else {}
+        out = [known[t] if t in known else found[t] for t in texts]
+        for text in new[:REMEMBERED - len(known)]:
+            if len(text) < 64:
+                known[text] = found[text]
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -139,18 +164,10 @@ class Alignment:
     """
 
     def __init__(self, texts: Sequence[bytes], pair: TokenizerPair):
-        ids_a, ids_b = pair.encode([t.decode() for t in texts])
-        self.known = np.ones(len(texts), bool)
-        joined = b"".join(texts)
-        if not (joined == b"".join(map(pair.bytes_a.__getitem__, chain.from_iterable(x.tolist() for x in ids_a)))
-                == b"".join(map(pair.bytes_b.__getitem__, chain.from_iterable(ids_b)))):
-            for i, t in enumerate(texts):
-                if not (b"".join(map(pair.bytes_a.__getitem__, ids_a[i].tolist())) == t
-                        == b"".join(map(pair.bytes_b.__getitem__, ids_b[i]))):
-                    self.known[i], ids_a[i], ids_b[i] = False, ids_a[i][:0], []
-        self.a = np.concatenate([*ids_a, np.empty(0, "<u4")]).astype(np.int64)
-        self.b = np.fromiter(chain.from_iterable(ids_b), np.int64)
-        self.at_a, self.at_b = _starts([len(x) for x in ids_a]), _starts([len(x) for x in ids_b])
+        ids = pair.encode(texts)
+        self.a, self.b = (np.frombuffer(b"".join([x[side] for x in ids]), np.uint32).astype(np.int64) for side in (0, 1))
+        self.at_a, self.at_b = (_starts([len(x[side]) // 4 for x in ids]) for side in (0, 1))
+        self.known = np.diff(self.at_a) > 0
         starts_a, starts_b = _starts(pair.size_a[self.a]), _starts(pair.size_b[self.b])
         self.links = product(incidence(starts_a), transposed_incidence(starts_b))
         self.at_link = self.links.starts[self.at_a]
@@ -203,8 +220,8 @@ def pieces(texts: Sequence[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     joined = b"".join(raw)
     data, at = np.frombuffer(joined, np.uint8), _starts([len(x) for x in raw])
     cut = np.zeros(len(data) + 1, bool)
-    inner = IS_SPACE[data]
-    cut[1:-2] = (data[1:-1] == 32) & ~inner[:-2] & ~inner[2:]
+    word = data > 32
+    cut[1:-2] = (data[1:-1] == 32) & word[:-2] & word[2:]
     for i, text in enumerate(texts):
         if not text.isascii() and WIDE_SPACES.search(text):
             cut[at[i]:at[i + 1]] = False
@@ -328,7 +345,7 @@ def token_links(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in text_groups(batch.column(1).to_pylist(), GROUP_CHARS >> 4):
+            for start, texts in text_groups(batch.column(1).to_pylist(), GROUP_CHARS >> 2):
                 found = Alignment([b" " + t.encode() if t else b"" for t in texts], tokenizer_pair(path_a, path_b))
                 size = np.diff(found.at_link)
                 links = pa.StructArray.from_arrays(
