@@ -12,6 +12,8 @@ from linkpulse.llm import (
     licenses,
     mixing,
     near_duplicates,
+    phrases,
+    quality,
     secret_scan,
     token_alignment,
     token_files,
@@ -74,6 +76,16 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels that are not held out."""
+    return quality.quality_report(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of every document correspond between the byte-level and the piece tokenizer."""
     return token_alignment.alignment_report(spark, read_table(spark, root, "documents"), tokenizer_path(), tokenizer_path(PIECE_TOKENIZER))
