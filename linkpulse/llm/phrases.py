@@ -4,24 +4,25 @@ Counting every word sequence of a large corpus is out of reach, but a phrase can
 only be frequent if the phrases inside it are.  Following Toivonen, a sample of
 the documents is mined first, level by level and with a lowered threshold, which
 proposes the phrases that are probably frequent.  One pass over all documents
-then counts exactly the proposed phrases and their negative border: the phrases
-that were not proposed although everything inside them was.  If a phrase of the
-border turns out frequent, the proposal was too small; it is extended and a
-further pass counts only what this adds, until no border phrase is frequent.
-The result is exact, whatever the sample held.
-
-The proposal reaches the tasks as a table of bits of bounded size.  A bit shared
-by two phrases means that some phrases are counted needlessly, never that one is
-missed.  Counts are summed per stretch of text before they are shuffled, so
-frequent words and long runs of copies cost no more than others.
+then counts the proposed phrases and their negative border: the phrases that
+were not proposed although everything inside them was.  Any other frequent phrase
+must contain a frequent phrase of the border, so a last pass extends the count to
+all phrases around those, and the set is closed.  The result is exact, whatever
+the sample held.
+
+The passes before the last count phrases by a 64-bit hash, which keeps the shuffle
+small; the last one counts by text what may be frequent.  Between passes, phrases
+travel as a table of bits of bounded size.  Where two phrases share a hash or a
+bit, one of them is counted needlessly and dropped at the end; none is missed.
+Counts are summed per stretch of text before they are shuffled, so frequent words
+and long runs of copies cost no more than others.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,6 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Lower case for A to Z, a line feed for whatever ends a piece, a space for a tab.
 FOLDED = bytes(10 if b in PIECE_ENDS else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-COUNTED = "lang string, phrase string, words int, hash long, n long"
-
-
 def _encoded(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Number of each value, and the distinct values by number."""
     found = values.dictionary_encode()
@@ -69,8 +67,8 @@ def split_words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     return words, np.cumsum(data == 10)[starts]
 
 
-class Proposal:
-    """Phrases that may be extended, as bits at the places their hashes name."""
+class PhraseSet:
+    """Phrases as bits at the places that their hashes name; may hold a few more than were put in."""
 
     def __init__(self, size: int):
         self.bits = np.zeros(size // 64, np.uint64)
@@ -79,69 +77,53 @@ class Proposal:
         at = hashes & np.uint64(len(self.bits) * 64 - 1)
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def place(self) -> Column:
-        return F.col("hash").bitwiseAND(F.lit(len(self.bits) * 64 - 1))
-
-    def extended(self, phrases: DataFrame) -> Proposal:
-        """A proposal that holds the given phrases too; the driver receives at most one row per 64 bits."""
-        rows = phrases.select(self.place().alias("at")).groupBy(F.expr("shiftright(at, 6)").alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
-        out = Proposal(len(self.bits) * 64)
+    def extended(self, hashes: DataFrame) -> PhraseSet:
+        """The set with the phrases of ``hash``; the driver receives at most one row per 64 bits."""
+        rows = hashes.select(F.col("hash").bitwiseAND(F.lit(len(self.bits) * 64 - 1)).alias("at")).groupBy(
+            F.expr("shiftright(at, 6)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
+        out = PhraseSet(len(self.bits) * 64)
         out.bits[:] = self.bits
         out.bits[rows.column("word").to_numpy()] |= rows.column("bits").to_numpy().view(np.uint64)
         return out
 
 
-def phrase_counts(lang: str, texts: Sequence[str], lengths: Sequence[int], proposal: Proposal,
-                  counted: Proposal | None = None) -> Iterator[pa.RecordBatch]:
-    """Counts, per distinct phrase, its occurrences in the texts.
+class Phrases:
+    """All phrases of texts in one language, by the place of their first word.
 
-    Phrases of the given lengths are counted if both phrases one word shorter
-    inside them are proposed, and not already were in ``counted``.  Single words
-    are always counted, and the phrase of no words once for each word.
+    ``levels`` gives, for each length, which places start such a phrase inside
+    one piece, and the hashes of all places.
     """
-    words, piece = split_words(texts)
-    numbers, distinct = _encoded(words)
-    first, size = numbers, len(distinct)
-    seed = zlib.crc32(lang.encode())
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in distinct.to_pylist()], np.uint64)
-
-    def batch(k: int, phrases: pa.Array, hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int8))), phrases.cast(pa.string()), pa.array(np.full(len(n), k, np.int32)),
-             pa.array(hashes.view(np.int64)), pa.array(n)], ["lang", "phrase", "words", "hash", "n"])
-
-    if 1 in lengths:
-        yield batch(0, pa.array([""]), np.zeros(1, np.uint64), np.array([len(numbers)]))
-        yield batch(1, distinct, hashes, np.bincount(numbers, minlength=size))
-    for k in range(2, max(lengths) + 1):
-        if len(first) < 2 or not size:
-            return
-        extensible = np.append(proposal.holds(hashes), False)  # -1 stands for a phrase that is not looked at
-        left, right = first[:-1], first[1:]
-        at = np.flatnonzero((piece[:len(left)] == piece[k - 1:]) & extensible[left] & extensible[right])
-        own, keys = _encoded(pa.array(left[at] * size + right[at]))
-        keys = keys.to_numpy()
-        before, size = hashes, len(keys)
-        a, b = np.divmod(keys, len(before)) if size else (keys, keys)
-        hashes = (before[a] * MIX) ^ (before[b] + (before[a] >> np.uint64(29)))
-        hashes ^= hashes >> np.uint64(32)
-        first = np.full(len(left), -1)
-        first[at] = own
-        if k in lengths and size:
-            new = np.ones(size, bool) if counted is None else ~(counted.holds(before[a]) & counted.holds(before[b]))
-            one = np.empty(size, np.int64)
-            one[own[::-1]] = at[::-1]  # where each phrase occurs first
-            one = one[new]
-            shown = pc.binary_join_element_wise(*(distinct.take(pa.array(numbers[one + i])) for i in range(k)), pa.scalar(" ", pa.large_string()))
-            yield batch(k, shown, hashes[new], np.bincount(own, minlength=size)[new])
-
-
-def count_phrases(docs: DataFrame, lengths: Sequence[int], proposal: Proposal, counted: Proposal | None = None) -> DataFrame:
-    """``lang, phrase, words, hash, n`` over all documents; ``docs`` has ``lang`` and ``text``."""
-    known = docs.sparkSession.sparkContext.broadcast((proposal, counted))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def __init__(self, lang: str, texts: Sequence[str]):
+        words, self.piece = split_words(texts)
+        self.numbers, self.distinct = _encoded(words)
+        seed = zlib.crc32(lang.encode())
+        self.hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.distinct.to_pylist()], np.uint64)
+
+    def levels(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        hashes, n = self.hashes[self.numbers], len(self.numbers)
+        for k in range(1, min(longest, n) + 1):
+            if k > 1:
+                hashes = hashes[:-1] * MIX ^ hashes[1:]
+                hashes ^= hashes >> np.uint64(31)
+            yield k, self.piece[:n - k + 1] == self.piece[k - 1:], hashes
+
+    def counted(self, k: int, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The distinct phrases of k words at the given places, as text, and how often each is there."""
+        own = self.numbers[at]
+        for i in range(1, k):
+            own, _ = _encoded(pa.array(own * len(self.distinct) + self.numbers[at + i]))
+        count = np.bincount(own)
+        some = np.empty(len(count), np.int64)
+        some[own] = at
+        used = count > 0
+        parts = [self.distinct.take(pa.array(self.numbers[some[used] + i])) for i in range(k)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()), count[used]
+
+
+def _by_language(docs: DataFrame, work: Callable[[str, Phrases], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``work`` yields for the texts of each language in each stretch of documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             langs = rows.column(0).to_pylist()
             for start, texts in text_groups(rows.column(1).to_pylist(), GROUP_CHARS):
@@ -149,40 +131,75 @@ def count_phrases(docs: DataFrame, lengths: Sequence[int], proposal: Proposal, c
                 for lang, text in zip(langs[start:], texts):
                     by_lang.setdefault(lang, []).append(text)
                 for lang, said in by_lang.items():
-                    yield from phrase_counts(lang, said, lengths, *known.value)
+                    yield from work(lang, Phrases(lang, said))
+
+    return docs.mapInArrow(run, schema)
 
-    return docs.mapInArrow(count, COUNTED).groupBy("lang", "phrase", "words", "hash").agg(F.sum("n").alias("n"))
 
+def proposed_and_border(docs: DataFrame, lengths: Sequence[int], proposed: PhraseSet) -> DataFrame:
+    """``hash, n`` of all phrases of the given lengths whose inner phrases are all proposed."""
+    shared = docs.sparkSession.sparkContext.broadcast(proposed)
 
-def _sample_proposal(docs: DataFrame, least: int, share: float) -> Proposal:
+    def count(_: str, phrases: Phrases) -> Iterator[pa.RecordBatch]:
+        inner = None
+        for k, valid, hashes in phrases.levels(max(lengths)):
+            here = valid if inner is None else valid & inner[:-1] & inner[1:]
+            if k in lengths:
+                found, n = np.unique(hashes[here], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+            inner = here
+            inner[here] = shared.value.holds(hashes[here])
+
+    return _by_language(docs, count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def closed_counts(docs: DataFrame, proposed: PhraseSet, found: PhraseSet) -> DataFrame:
+    """``lang, phrase, words, n`` of all phrases in ``found``, and of all around those of the border in it.
+
+    The phrase of no words is counted once for each word.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((proposed, found))
+
+    def count(lang: str, phrases: Phrases) -> Iterator[pa.RecordBatch]:
+        proposed, found = shared.value
+        words = [(0, pa.array([""]), np.array([len(phrases.numbers)]))]
+        inner = failed = None
+        for k, valid, hashes in phrases.levels(LONGEST):
+            counted = valid if inner is None else valid & inner[:-1] & inner[1:]
+            known, wanted = proposed.holds(hashes), found.holds(hashes) & valid
+            around = np.zeros(len(valid), bool) if failed is None else (failed[:-1] | failed[1:]) & valid
+            words.append((k, *phrases.counted(k, np.flatnonzero(wanted & counted | around & ~counted))))
+            inner, failed = counted & known, around | wanted & ~known
+        for k, said, n in words:
+            yield pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(n), np.int8))), said,
+                                              pa.array(np.full(len(n), k, np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
+
+    return _by_language(docs, count, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+
+
+def _proposal(docs: DataFrame, least: int, share: float) -> PhraseSet:
     """Phrases that are probably frequent, from a share of the documents mined level by level."""
     sample, lowered = docs.sample(share, seed=1), max(1, math.floor(least * share * LOWERED))
-    proposal = None
-    for k in range(1, LONGEST):
-        found = count_phrases(sample, [k], proposal or Proposal(64)).where(f"words = {k} and n >= {lowered}")
-        if proposal is None:
-            found = found.checkpoint()
-            proposal = Proposal(min(MOST_BITS, max(1 << 16, 1 << (64 * found.count()).bit_length())))
-        proposal = proposal.extended(found)
-    return proposal
+    words = proposed_and_border(sample, [1], PhraseSet(64)).where(F.col("n") >= lowered).checkpoint()
+    proposed = PhraseSet(min(MOST_BITS, max(1 << 16, 1 << (64 * words.count()).bit_length()))).extended(words)
+    for k in range(2, LONGEST):
+        proposed = proposed.extended(proposed_and_border(sample, [k], proposed).where(F.col("n") >= lowered))
+    return proposed
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, share: float = SAMPLE_SHARE) -> DataFrame:
     """``lang, phrase, words, n``: every phrase of up to four words with at least ``least`` occurrences.
 
-    The phrase of no words is always there; its ``n`` is the number of words of the language.
+    The phrase of no words is always there; its ``n`` is the number of words of
+    the language.  The result is written to the shared working folder.
     """
     spark = docs.sparkSession
-    folder = new_work_dir(spark, "phrases")
-    proposal, counted, parts = _sample_proposal(docs, least, share), None, []
-    while True:
-        path = f"{folder}/{len(parts)}"
-        lengths = range(1 if counted is None else 2, LONGEST + 1)
-        count_phrases(docs, lengths, proposal, counted).where(f"n >= {least} or words = 0").write.parquet(path)
-        parts.append(spark.read.parquet(path))
-        counted, proposal = proposal, proposal.extended(parts[-1].where(f"words between 1 and {LONGEST - 1}"))
-        if (counted.bits == proposal.bits).all():
-            return reduce(DataFrame.unionByName, parts).drop("hash")
+    path = new_work_dir(spark, "phrases")
+    proposed = _proposal(docs, least, share)
+    found = PhraseSet(len(proposed.bits) * 64).extended(
+        proposed_and_border(docs, range(1, LONGEST + 1), proposed).where(F.col("n") >= least))
+    closed_counts(docs, proposed, found).where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = LEAST_COUNT,
