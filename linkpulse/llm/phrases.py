@@ -10,7 +10,7 @@ must contain a frequent phrase of the border, so a last pass extends the count t
 all phrases around those, and the set is closed.  The result is exact, whatever
 the sample held.
 
-The passes before the last count phrases by a 64-bit hash, which keeps the shuffle
+The passes before the last count phrases by a short hash, which keeps the shuffle
 small; the last one counts by text what may be frequent.  Between passes, phrases
 travel as a table of bits of bounded size.  Where two phrases share a hash or a
 bit, one of them is counted needlessly and dropped at the end; none is missed.
@@ -45,6 +45,8 @@ PHRASES_PER_LANGUAGE = 2000
 GROUP_CHARS = 1 << 23
 #: Size of the table of proposed phrases, in bits, at most: 32 MB.
 MOST_BITS = 1 << 28
+#: Bits of a phrase's hash that are shuffled.
+NAME_BITS = 44
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -106,7 +108,7 @@ class Phrases:
             if k > 1:
                 hashes = hashes[:-1] * MIX ^ hashes[1:]
                 hashes ^= hashes >> np.uint64(31)
-            yield k, self.piece[:n - k + 1] == self.piece[k - 1:], hashes
+            yield k, self.piece[:n - k + 1] == self.piece[k - 1:], hashes >> np.uint64(64 - NAME_BITS)
 
     def counted(self, k: int, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The distinct phrases of k words at the given places, as text, and how often each is there."""
