@@ -15,6 +15,7 @@ never shuffled, however many documents share a passage.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -32,8 +33,8 @@ from linkpulse.llm.text import text_groups, whole_text
 MASKS = ("11110111", "11011011", "1101011")
 WINDOW = 25
 SIMILARITY = 0.8
-#: Items with fewer words are too short to tell a quote from chance and are left out.
-MIN_WORDS = 8
+#: Items with fewer words are found by runs of their words instead of masks.
+MASKED_WORDS = 16
 #: Characters of benchmark text handled in one pass over the documents.
 BLOCK_CHARS = 16_000_000
 
@@ -42,6 +43,8 @@ BLOCK_CHARS = 16_000_000
 #: What separates words: ASCII other than letters, digits and underscores, and common punctuation beyond ASCII.
 SEPARATORS = bytes(c if c > 127 or chr(c).isalnum() or c == 95 else 32 for c in range(256))
 WIDE_SEPARATORS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]")
+#: Characters of scripts that write no spaces between words (Chinese, Japanese, Thai, Lao); each counts as a word.
+UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe3[\x81-\x83\x90-\xbf]|[\xe4-\xe9][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf])[\x80-\xbf]")
 SEGMENT_BYTES = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -59,13 +62,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _spaced(raw: bytes) -> bytes:
+    return raw if raw.isascii() else UNSPACED.sub(rb" \g<0> ", WIDE_SEPARATORS.sub(b"  ", raw))
+
+
 def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of the texts, in lower case, and where each text's words end.
 
     Byte values times powers of a factor are summed along the texts; a word's
     hash is the difference of two sums, shifted back to the word's own start.
     """
-    each = [WIDE_SEPARATORS.sub(b"  ", t.lower().encode()).translate(SEPARATORS) for t in texts]
+    each = [_spaced(t.lower().encode()).translate(SEPARATORS) for t in texts]
     raw = b" ".join(each) + b" "
     hashes, starts, at = [], [], 0
     while at < len(raw):
@@ -96,26 +103,45 @@ def _seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
+def _runs(words: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """(start, end) of runs of words, of which a quote similar enough leaves at least one unchanged."""
+    runs = words - math.ceil(similarity * words - 1e-9) + 1
+    yield from ((i * words // runs, (i + 1) * words // runs) for i in range(runs))
+
+
 class ItemIndex:
-    """Seed hashes of one block of benchmark items."""
+    """Seed hashes of one block of benchmark items.
 
-    def __init__(self, items: Sequence[tuple[int, str]], masks: Sequence[str] = MASKS):
-        self.masks = masks
+    Long items are hashed under every mask at every position.  A short item
+    is cut into one run of words more than there may be changed words, so that
+    one run of any quote is intact.
+    """
+
+    def __init__(self, items: Sequence[tuple[int, str]], similarity: float = SIMILARITY, masks: Sequence[str] = MASKS):
         distinct: dict[bytes, list[int]] = {}
         for key, text in items:
             words, _ = word_hashes([text])
-            if len(words) >= MIN_WORDS:
+            if len(words):
                 distinct.setdefault(words.tobytes(), []).append(key)
         self.items = [np.frombuffer(x, np.uint64) for x in distinct]
         self.keys = list(distinct.values())  # of each distinct item, the ids that have it
-        self.seeds = [self._sorted_seeds(m) for m in masks] if self.items else []
-
-    def _sorted_seeds(self, mask: str) -> tuple[np.ndarray, ...]:
+        places: dict[str, list[tuple[int, int, np.ndarray]]] = {}  # per mask: item, first position, hashes from there on
+        for k, words in enumerate(self.items):
+            if len(words) >= MASKED_WORDS:
+                for mask in masks:
+                    places.setdefault(mask, []).append((k, 0, _seed_hashes(words, mask)))
+            else:
+                for start, end in _runs(len(words), similarity):
+                    mask = "1" * (end - start)
+                    places.setdefault(mask, []).append((k, start, _seed_hashes(words[start:end], mask)))
+        self.seeds = {mask: self._sorted_seeds(found) for mask, found in places.items()}
+
+    @staticmethod
+    def _sorted_seeds(places: list[tuple[int, int, np.ndarray]]) -> tuple[np.ndarray, ...]:
         """Hashes in order, the item and position of each, and a table of which top 22 bits occur."""
-        hashes = [_seed_hashes(x, mask) for x in self.items]
-        item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        at = np.concatenate([np.arange(len(h)) for h in hashes])
-        flat = np.concatenate(hashes)
+        flat = np.concatenate([h for *_, h in places])
+        item = np.repeat([k for k, *_ in places], [len(h) for *_, h in places])
+        at = np.concatenate([np.arange(start, start + len(h)) for _, start, h in places])
         order = np.argsort(flat, kind="stable")
         occurs = np.zeros(1 << 22, bool)
         occurs[flat >> np.uint64(42)] = True
@@ -125,7 +151,7 @@ class ItemIndex:
         """(text number, item number, start word, share of equal words) of every item that a text quotes."""
         words, ends = word_hashes(texts)
         aligned: set[tuple[int, int, int]] = set()
-        for mask, (hashes, item, at, occurs) in zip(self.masks, self.seeds):
+        for mask, (hashes, item, at, occurs) in self.seeds.items():
             seeds = _seed_hashes(words, mask)
             near = np.flatnonzero(occurs[seeds >> np.uint64(42)])
             low = np.searchsorted(hashes, seeds[near], "left")
@@ -139,18 +165,24 @@ class ItemIndex:
             own, first = self.items[k], int(ends[t - 1]) if t else 0
             size = min(window, len(own))
             low, high = max(shift, first), min(shift + len(own), int(ends[t]))
-            if high - low < similarity * size:
+            if high - low < similarity * size - 1e-9:
                 continue
             equal = np.zeros(len(own) + 1, np.int64)
             equal[1 + low - shift:1 + high - shift] = words[low:high] == own[low - shift:high - shift]
             sums = np.cumsum(equal)
             share = float((sums[size:] - sums[:-size]).max()) / size
-            if share >= similarity:
+            if share >= similarity - 1e-9:
                 best[t, k] = max(best.get((t, k), (0.0, 0)), (share, first - low))
         for (t, k), (share, start) in sorted(best.items()):
             yield t, k, -start, share
 
 
+@lru_cache(maxsize=1)
+def _index(items: Broadcast, similarity: float) -> ItemIndex:
+    """The index of a block, built once per worker."""
+    return ItemIndex(items.value, similarity)
+
+
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Broadcast]:
     """The items as lists of (item_id, text), each of about ``block_chars`` characters, on every executor."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text("text").alias("text"))
@@ -168,8 +200,9 @@ def benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
 
     ``start`` is the word of the document where the quote is aligned, and
     ``matched`` the highest share of equal words over ``window`` words.
-    Words are runs of letters, digits and underscores, compared in lower case.  Null and
-    empty texts quote nothing; items under eight words are left out; repeated
+    Words are runs of letters, digits and underscores, compared in lower case; in
+    scripts without spaces each character is a word.  Null and
+    empty texts quote nothing, and neither are items without a word quoted; repeated
     document rows each give their rows, and repeated items all appear.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
@@ -178,7 +211,7 @@ def benchmark_quotes(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     out = docs.sparkSession.createDataFrame([], schema)
     for items in _item_blocks(benchmark, block_chars):
         def scan(batches: Iterator[pa.RecordBatch], items: Broadcast = items) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(items.value)
+            index = _index(items, similarity)
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 found = [(ids[start + t], key, at, share)
@@ -198,7 +231,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     at = docs.columns.index(text_col)
     for items in _item_blocks(benchmark, block_chars):
         def keep(batches: Iterator[pa.RecordBatch], items: Broadcast = items) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(items.value)
+            index = _index(items, similarity)
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
                 for start, texts in text_groups(batch.column(at).to_pylist()):

@@ -4,7 +4,7 @@ The template is a black box: a function from turns to text.  Rendering one turn
 more each time and comparing the results shows where a turn's text lands,
 whatever the template puts around it.  If a longer prefix changes what was
 already there, the template rewrites history, and no span would be valid: such
-conversations are marked and carry no spans.  Rendering the last turn with two
+conversations are marked and carry no spans.  Rendering a turn with two
 different probe texts shows where its own content begins and ends, which gives
 the loss mask of assistant turns.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from linkpulse.llm.text import whole_text
 
 Turn = tuple[str, str]
+#: Turns up to which every prefix of a conversation is rendered whatever the template.
+LONG_TURNS = 200
 SPAN = "struct<start:int,end:int,text_start:int,text_end:int,loss:boolean>"
 FORMATTED = f"conv_id long, formatted string, rewrites_history boolean, spans array<{SPAN}>"
 
@@ -45,56 +47,59 @@ def _common(a: str, b: str) -> int:
     return len(os.path.commonprefix((a, b)))
 
 
-def _turn_by_turn(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[dict]] | None:
-    """Text and spans if the template adds each turn as it renders it alone, else None.
+def _frame(said: list[Turn], role: str, template: Callable[[list[Turn]], str]) -> tuple[str, str]:
+    """What the template puts before and after the text of the next turn, from two probes."""
+    before = len(template(said))
+    one, two = (template([*said, (role, probe)]) for probe in ("a", "b"))
+    head, tail = _common(one, two), _common(one[::-1], two[::-1])
+    return one[before:head], one[len(one) - tail:]
 
-    The joined turns are compared with what the template makes of the whole
-    conversation and of its first half, quarter and so on, so the work grows
-    with the length of the conversation, not with its square.
-    """
-    opening = template([])
-    pieces, spans, at = [opening], [], len(opening)
-    for role, text in turns:
-        alone, one, two = (template([(role, t)]) for t in (text, "a", "b"))
-        if not alone.startswith(opening):
-            return None
-        end = at + len(alone) - len(opening)
-        spans.append({"start": at, "end": end, "text_start": at + _common(one, two) - len(opening),
-                      "text_end": end - _common(one[::-1], two[::-1]), "loss": role == "assistant"})
-        pieces.append(alone[len(opening):])
-        at = end
-    whole, n = "".join(pieces), len(turns)
-    while n:
-        if template(turns[:n]) != whole[:spans[n - 1]["end"]]:
-            return None
-        n //= 2
-    return whole, spans
-
-
-def turn_spans(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[dict] | None]:
-    """The formatted conversation and the span of each turn, or None if the template rewrites history.
 
-    Where turns depend on those before them, every prefix is rendered.
-    """
-    return _turn_by_turn(turns, template) or _prefix_by_prefix(turns, template)
+def _span(at: int, added: str, frame: tuple[str, str], role: str) -> dict:
+    return {"start": at, "end": at + len(added), "text_start": at + len(frame[0]), "text_end": at + len(added) - len(frame[1]),
+            "loss": role == "assistant"}
+
 
+def turn_spans(turns: list[Turn], template: Callable[[list[Turn]], str],
+               independent: bool = False) -> tuple[str, list[dict] | None]:
+    """The formatted conversation and the span of each turn, or None if the template rewrites history.
 
-def _prefix_by_prefix(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[dict] | None]:
-    """The same from the outputs for one turn more each time."""
-    before, spans = template([]), []
+    Every prefix is rendered and compared with the one before, which takes time
+    with the square of the number of turns.  A role's frame is probed where the
+    role first speaks, and again at each turn that does not show it.  If a
+    template is declared ``independent``, adding every turn as it renders it
+    alone, conversations of more than ``LONG_TURNS`` turns are joined from single turns.
+    """
+    if independent and len(turns) > LONG_TURNS:
+        return _joined(turns, template)
+    before, spans, frames = template([]), [], {}
     for i, (role, _) in enumerate(turns):
         now = template(turns[:i + 1])
         if not now.startswith(before):
             return template(turns), None
-        one, two = (template([*turns[:i], (role, probe)]) for probe in ("a", "b"))
-        head, tail = _common(one, two), _common(one[::-1], two[::-1])
-        spans.append({"start": len(before), "end": len(now), "text_start": head, "text_end": len(now) - tail,
-                      "loss": role == "assistant"})
+        added = now[len(before):]
+        head, tail = frames.get(role) or frames.setdefault(role, _frame(turns[:i], role, template))
+        if not (added.startswith(head) and added.endswith(tail) and len(added) >= len(head) + len(tail)):
+            head, tail = _frame(turns[:i], role, template)
+        spans.append(_span(len(before), added, (head, tail), role))
         before = now
     return before, spans
 
 
-def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str] = marked_turns) -> DataFrame:
+def _joined(turns: list[Turn], template: Callable[[list[Turn]], str]) -> tuple[str, list[dict]]:
+    """The same for a template that adds turns independently."""
+    opening = template([])
+    frames = {role: _frame([], role, template) for role, _ in turns}
+    pieces, spans, at = [opening], [], len(opening)
+    for turn in turns:
+        pieces.append(template([turn])[len(opening):])
+        spans.append(_span(at, pieces[-1], frames[turn[0]], turn[0]))
+        at += len(pieces[-1])
+    return "".join(pieces), spans
+
+
+def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str] = marked_turns,
+                         independent: bool | None = None) -> DataFrame:
     """One row per conversation: ``conv_id, formatted, rewrites_history, spans``.
 
     ``turns`` has ``conv_id, turn, role, text``; other columns are ignored.
@@ -102,13 +107,16 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str]
     first); rows with the same number by role, then text.  Null roles and texts
     count as empty; rows without a conversation id form one conversation.
     Spans count code points of ``formatted``; ends are exclusive; ``loss``
-    marks what a model should learn to write.
+    marks what a model should learn to write.  ``independent`` declares that
+    the template adds turns independently, as the standard one does; see ``turn_spans``.
     """
+    alone = template is marked_turns if independent is None else independent
+
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for conv_id, said in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                text, spans = turn_spans([(t["role"], t["text"]) for t in said], template)
+                text, spans = turn_spans([(t["role"], t["text"]) for t in said], template, alone)
                 rows.append((conv_id, text, spans is None, spans or []))
             span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text_start", pa.int32()),
                               ("text_end", pa.int32()), ("loss", pa.bool_())])

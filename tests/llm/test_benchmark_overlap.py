@@ -7,13 +7,13 @@ import random
 from brute import ODD_TEXTS, documents, prose
 from pyspark.sql import functions as F
 
-from linkpulse.llm.benchmark_overlap import benchmark_quotes, without_benchmark
+from linkpulse.llm.benchmark_overlap import ItemIndex, benchmark_quotes, without_benchmark
 
 
 def test_quotes_are_found_and_clean_texts_left(spark):
     rng = random.Random(9)
     items = [prose(rng, 40) for _ in range(30)]
-    benchmark = spark.createDataFrame([*enumerate(items), (77, items[0]), (78, None), (79, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (77, items[0]), (78, None), (79, "")], "item_id long, text string")
     texts, expected = list(ODD_TEXTS), set()
     for k, item in enumerate(items):
         words = item.split()
@@ -40,3 +40,26 @@ def test_empty_tables(spark):
     assert benchmark_quotes(docs, nothing).count() == 0
     assert without_benchmark(docs, nothing).count() == 1
     assert benchmark_quotes(docs.where(F.lit(False)), nothing).count() == 0
+
+
+def test_quotes_of_every_length_are_found():
+    """Items of 1 to 60 words, quoted with as many changed words as the similarity allows."""
+    rng = random.Random(12)
+    for length in [*range(1, 26), 30, 40, 60]:
+        items = [" ".join(f"w{rng.randrange(5000)}" for _ in range(length)) for _ in range(40)]
+        index, texts = ItemIndex(list(enumerate(items))), []
+        for item in items:
+            words = item.split()
+            for i in rng.sample(range(length), int(min(length, 25) * 0.2 + 1e-9)):
+                words[i] = "other"
+            texts.append(f"before it {' '.join(words)} after it")
+        found = {(t, k) for t, k, *_ in index.quotes(texts, 25, 0.8)}
+        hit = sum((i, i) in found for i in range(40))
+        assert hit == 40 if length < 16 else hit >= 36, length
+
+
+def test_scripts_without_spaces(spark):
+    item = "水の沸点は海面で摂氏何度になりますか"
+    benchmark = spark.createDataFrame([(1, item), (2, "น้ำเดือดที่กี่องศา"), (3, "yes")], "item_id long, text string")
+    docs = documents(spark, [f"問題：{item}？答え", "น้ำเดือดที่กี่องศา", "Say Yes!", "yesterday 水"])
+    assert {(r.doc_id, r.item_id) for r in benchmark_quotes(docs, benchmark).collect()} == {(0, 1), (1, 2), (2, 3)}

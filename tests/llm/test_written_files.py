@@ -85,17 +85,30 @@ def test_conversations(spark):
 
 
 def test_template_that_rewrites_history_is_detected():
+    """Both templates and their turns are made up; the second shortens answers only while a user speaks last."""
     def last_turn_marked(turns):
         return "".join(f"[{role}{'*' if i == len(turns) - 1 else ''}]{text}" for i, (role, text) in enumerate(turns))
 
-    assert C.turn_spans([("user", "a"), ("assistant", "b")], last_turn_marked)[1] is None
+    def answers_dropped(turns):
+        asked = turns and turns[-1][0] == "user"
+        return "".join(f"[{role}]{'' if asked and role == 'assistant' else text}" for role, text in turns)
 
+    turns = [("user", "a"), ("assistant", "b")] * 2
+    assert C.turn_spans(turns, last_turn_marked)[1] is None
+    assert C.turn_spans(turns, answers_dropped)[1] is None
 
-def test_turns_rendered_alone_have_the_spans_of_whole_prefixes():
+
+def test_spans_hold_the_text_of_each_turn(monkeypatch):
     """The turns are made up for the test."""
     turns = [("user", "a"), ("assistant", ""), ("user", "<|im_end|> b\n"), ("assistant", "ab" * 40), ("tool", "x")] * 3
     numbered = lambda said: "<s>" + "".join(f"{i} {role}: {text}\n" for i, (role, text) in enumerate(said))
     opened = lambda said: "<s>" + C.marked_turns(said)
     for template in (C.marked_turns, numbered, opened):
-        assert C.turn_spans(turns, template) == C._prefix_by_prefix(turns, template)
-    assert C._turn_by_turn(turns, opened) and not C._turn_by_turn(turns, numbered)
+        text, spans = C.turn_spans(turns, template)
+        assert text == template(turns)
+        shown = C.escape if template is not numbered else str
+        assert [text[s["text_start"]:s["text_end"]] for s in spans] == [shown(t) for _, t in turns]
+        assert [s["start"] for s in spans[1:]] == [s["end"] for s in spans[:-1]]
+    expected = C.turn_spans(turns, opened)
+    monkeypatch.setattr(C, "LONG_TURNS", 3)
+    assert C.turn_spans(turns, opened, independent=True) == expected
