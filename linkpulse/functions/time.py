@@ -33,11 +33,15 @@ def floor_div(col, n: int) -> Column:
 
 
 def local_millis(ms, tz: str = "UTC") -> Column:
-    """Epoch milliseconds shifted so that UTC arithmetic yields wall time in ``tz``."""
+    """Epoch milliseconds shifted so that UTC arithmetic yields wall time in ``tz``.
+
+    Times that no timestamp can hold stay in UTC.
+    """
     ms = _c(ms)
     if tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
         return ms
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), tz))
+    near = F.when(F.abs(floor_div(ms, MS_PER_HOUR)) < TIMESTAMP_HOURS - 24, ms)  # a timestamp can hold it in any zone
+    return F.coalesce(F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(near), tz)), ms)
 
 
 def calendar_columns(ms, tz: str = "UTC", clock: int = 24) -> dict[str, Column]:
@@ -108,6 +112,12 @@ def instant(ms) -> Column:
     return F.timestamp_millis(F.when(ms.between(-TIMESTAMP_HOURS * MS_PER_HOUR, TIMESTAMP_HOURS * MS_PER_HOUR), ms))
 
 
+def millis_between(start, end) -> Column:
+    """Milliseconds from one epoch-ms time to another, at most the largest long."""
+    start, end = _c(start), _c(end)
+    return F.coalesce(F.try_subtract(end, start), F.when(start.isNotNull() & end.isNotNull(), F.lit(2**63 - 1)))
+
+
 def epoch_millis(ts) -> Column:
     """Epoch milliseconds of a timestamp, truncating microseconds."""
     return F.unix_millis(_c(ts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkpulse.functions.time import epoch_millis
+from linkpulse.functions.time import epoch_millis, millis_between
 from linkpulse.schemas import RAW_LINE_TOPIC
 
 
@@ -33,7 +33,7 @@ def replayed_lines(messages: DataFrame, topic: str = RAW_LINE_TOPIC) -> DataFram
 
 def late_messages(parsed: DataFrame, max_lag_ms: int = 300_000) -> DataFrame:
     """Parsed raw messages that arrived more than ``max_lag_ms`` after their event time."""
-    lagged = parsed.withColumn("lag_ms", epoch_millis("ts") - F.col("eventtime"))
+    lagged = parsed.withColumn("lag_ms", millis_between("eventtime", epoch_millis("ts")))
     return lagged.where(F.col("lag_ms") > max_lag_ms).select(
         "topic", "partition", "offset", "hostname", "eventtime", "ts", "lag_ms")
 

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkpulse.functions.time import MS_PER_HOUR, floor_div, instant
+from linkpulse.functions.time import MS_PER_HOUR, floor_div, instant, millis_between
 from linkpulse.operators.raw import flatten_raw
 
 MIN_SILENCE_MS = 2 * MS_PER_HOUR
-LONGEST = 2**63 - 1
-
-
-def _between(start: Column, end: Column) -> Column:
-    """Milliseconds between two times, at most the largest long."""
-    return F.coalesce(F.try_subtract(end, start), F.when(start.isNotNull() & end.isNotNull(), F.lit(LONGEST)))
 
 
 def interface_silence_periods(nested: DataFrame, min_silence_ms: int = MIN_SILENCE_MS) -> DataFrame:
@@ -32,6 +26,6 @@ def interface_silence_periods(nested: DataFrame, min_silence_ms: int = MIN_SILEN
     latest = rows.agg(F.max("eventtime")).first()[0]
     ordered = Window.partitionBy("hostname", "ifindex").orderBy("stretch")
     after = stretches.withColumn("next", F.lead("first").over(ordered))
-    silent = after.withColumn("silent_ms", _between(F.col("last"), F.coalesce("next", F.lit(latest).cast("long"))))
+    silent = after.withColumn("silent_ms", millis_between(F.col("last"), F.coalesce("next", F.lit(latest).cast("long"))))
     return silent.where(F.col("silent_ms") > min_silence_ms).select(
         "hostname", "ifindex", instant("last").alias("silent_from"), instant("next").alias("silent_to"), "silent_ms")

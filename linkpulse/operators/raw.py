@@ -18,6 +18,7 @@ from linkpulse.functions.time import (
     calendar_columns,
     floor_div,
     hour_start,
+    instant,
     local_millis,
     minute_path,
     minute_path_of,
@@ -225,17 +226,17 @@ def threshold_alarms(df: DataFrame, keys: Sequence[str], metric: str, time_ms: s
 
     ``df`` is flat with an epoch-ms time column.  Windows are tumbling, start
     inclusive; the comparison is strict, so a value equal to the threshold
-    raises nothing.  Output: keys, window_start, window_end, value.
+    raises nothing.  Output: keys, window_start, window_end, value; a window that
+    no timestamp can hold has null times.
     """
     step = period_ms(period_seconds)
     stat = {"avg": F.avg, "max": F.max, "min": F.min, "sum": F.sum}[statistic]
-    start_ms = floor_div(time_ms, step) * F.lit(step)
-    rows = df.where(F.col(time_ms).isNotNull()).withColumn("_w", start_ms)
+    rows = df.where(F.col(time_ms).isNotNull()).withColumn("_w", floor_div(time_ms, step))
     agg = rows.groupBy(*keys, "_w").agg(stat(metric).alias("value"))
     return agg.where(F.col("value") > threshold).select(
         *keys,
-        F.timestamp_millis("_w").alias("window_start"),
-        F.timestamp_millis(F.col("_w") + F.lit(step)).alias("window_end"),
+        instant(F.try_multiply("_w", F.lit(step))).alias("window_start"),
+        instant(F.try_multiply(F.col("_w") + 1, F.lit(step))).alias("window_end"),
         "value",
     )
 

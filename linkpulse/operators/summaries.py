@@ -111,13 +111,12 @@ def breach_ratios(totals: DataFrame, keys: Sequence[str] = ENTITY_HOUR, ieee: bo
 
 
 def between(landed: DataFrame, time_ms: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Rows of a landed table with ``start <= event time < end``, both in UTC.
+    """Rows of a landed table with ``start <= event time < end``; times without a zone are in UTC.
 
     The calendar columns are compared first: on a table laid out by event
     minute they are directories, and only those of the range are read.
     """
-    def millis(t: dt.datetime) -> int:
-        return round(t.replace(tzinfo=t.tzinfo or dt.timezone.utc).timestamp() * 1000)
+    start, end = (t.replace(tzinfo=t.tzinfo or dt.timezone.utc).astimezone(dt.timezone.utc) for t in (start, end))
 
     def number(year, month, day, hour, minute):
         return (((year * 12 + month) * 31 + day) * 24 + hour) * 60 + minute
@@ -126,7 +125,7 @@ def between(landed: DataFrame, time_ms: str, start: dt.datetime, end: dt.datetim
         return number(t.year, t.month, t.day, t.hour, t.minute)
 
     minute = number(*(F.col(c).cast("long") for c in CALENDAR))
-    exact = (F.col(time_ms) >= millis(start)) & (F.col(time_ms) < millis(end))
+    exact = (F.col(time_ms) >= round(start.timestamp() * 1000)) & (F.col(time_ms) < round(end.timestamp() * 1000))
     return landed.where(minute.between(of(start), of(end)) & exact)
 
 

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from linkpulse.functions.time import minute_path
+from linkpulse.maintenance import hourly_totals, utilization_sketches
 from linkpulse.operators import meters as M
 from linkpulse.operators import summaries as S
-from linkpulse.operators.parsing import parse_raw_lines
+from linkpulse.operators.parsing import nest_raw, parse_raw_lines
 from linkpulse.operators.raw import minute_counts
-from linkpulse.plans import export_jobs
+from linkpulse.plans import bus_reports, export_jobs, raw_reports
 from linkpulse.schemas import MESSAGE_SCHEMA, RAW_LINE_TOPIC, SUMMARY_FEED
 from linkpulse.sources.messages import read_message_file_stream
-from linkpulse.sources.tables import meter_samples
+from linkpulse.sources.tables import interface_summaries, meter_samples
 from linkpulse.streaming import bus_jobs, file_jobs, raw_jobs
 from linkpulse.streaming.common import CATCH_UP, IdleReports
 
@@ -32,6 +35,11 @@ def messages(spark, folder, values, topic=RAW_LINE_TOPIC):
     return folder
 
 
+def written(df):
+    """Computes every column of every row; Python itself has no dates after the year 9999."""
+    df.write.format("noop").mode("overwrite").save()
+
+
 def test_every_64_bit_event_time_has_a_minute(spark):
     lines = spark.createDataFrame([(raw_line(t),) for t in TIMES], "value string")
     parsed = parse_raw_lines(lines, on_error="quarantine")
@@ -43,6 +51,37 @@ def test_every_64_bit_event_time_has_a_minute(spark):
     assert minute_counts(parsed.records, "eventtime").agg(F.sum("n")).first()[0] == len(TIMES)
 
 
+def test_no_event_time_stops_a_report(spark, scratch):
+    """Every report over raw samples and raw messages, each with the far-off times."""
+    root = messages(spark, scratch, [raw_line(t, util) for t in TIMES for util in ("20", "95")])
+    parsed = parse_raw_lines(spark.read.parquet(f"{root}/feed_messages.parquet"), on_error="quarantine")
+    nest_raw(parsed.records).write.parquet(f"{root}/raw_samples.parquet")
+    needs_more = {"summary_vs_raw_reconciliation", "owner_spelling_variants"}  # read summaries too
+    for module in (raw_reports, bus_reports):
+        for name, report in inspect.getmembers(module, inspect.isfunction):
+            if report.__module__ == module.__name__ and list(inspect.signature(report).parameters)[:2] == ["spark", "root"] and name not in needs_more:
+                written(report(spark, root))
+    assert raw_reports.raw_util_threshold_alarms(spark, root).count() == len(TIMES)
+    assert bus_reports.late_raw_messages(spark, root).agg(F.max("lag_ms")).first()[0] == 2**63 - 1
+    assert sum(r.n_samples for r in hourly_totals.incremental_hourly_totals(spark, root).collect()) == 2 * len(TIMES)
+    written(utilization_sketches.utilization_sketch_table(spark, root))
+
+
+def test_calendar_in_other_zones(spark):
+    times = spark.createDataFrame([(t,) for t in TIMES], "ms long")
+    local = {r.ms: r.path for r in times.select("ms", minute_path("ms", "Asia/Kolkata").alias("path")).collect()}
+    assert local[TIMES[0]] == "year=2026/month=3/day=2/hour=5/minute=30" and None not in local.values()
+
+
+def test_range_given_in_another_zone(spark, tables):
+    summaries = interface_summaries(spark, tables("sf0.001"))
+    east = dt.timezone(dt.timedelta(hours=5))
+    start, end = dt.datetime(2026, 3, 3, 4, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 3, 9, tzinfo=dt.timezone.utc)
+    found = [S.between(summaries, "sampleinfo.eventtime", a, b).count() for a, b in
+             ((start, end), (start.astimezone(east), end.astimezone(east)), (start.replace(tzinfo=None), end.replace(tzinfo=None)))]
+    assert found[0] > 0 and len(set(found)) == 1
+
+
 def test_streams_survive_far_off_times(spark, scratch):
     root = messages(spark, scratch, [raw_line(t) for t in TIMES])
     assert raw_jobs.raw_minute_count_stream(spark, root).agg(F.sum("n")).first()[0] == len(TIMES)
