@@ -13,7 +13,7 @@ from linkpulse.operators import summaries as S
 from linkpulse.plans import bus_reports
 from linkpulse.schemas import RAW_LINE_TOPIC, SUMMARY_FEED
 from linkpulse.sources.messages import read_message_file_stream
-from linkpulse.streaming import bus_jobs, file_jobs, raw_jobs
+from linkpulse.streaming import bus_jobs, file_jobs, outage_jobs, raw_jobs
 from linkpulse.streaming.common import CATCH_UP
 
 
@@ -74,6 +74,21 @@ def test_minute_counts_per_batch_add_up(spark, tables, scratch):
     assert_same_rows(rows_of_spark(totals), rows_of_spark(expected), "minute totals")
 
 
+def test_outages_do_not_depend_on_batches(spark, tables, scratch):
+    """Messages in four shuffled files, with a restart after each, give the outages of one batch; reports run meanwhile."""
+    root = tables("odd")
+    inbox, feed = _stage(spark, _messages(spark, tables).where(F.col("topic") == RAW_LINE_TOPIC), scratch, 4)
+    paths = outage_jobs.OutagePaths(f"{scratch}/stretches", f"{scratch}/rejects", f"{scratch}/ck")
+    reported = []
+    for step in range(4):
+        feed(step)
+        stream = read_message_file_stream(spark, inbox, [RAW_LINE_TOPIC], max_files_per_trigger=1)
+        outage_jobs.start_outage_stream(stream, paths, report=lambda df: reported.append(df.count()), trigger=CATCH_UP)
+    expected = rows_of_spark(outage_jobs.live_interface_outages(spark, root))
+    assert len(reported) == 4 and reported[0] > 0 and expected
+    assert_same_rows(rows_of_spark(outage_jobs.current_outages(spark, paths.stretches)), expected, "outages")
+
+
 def test_entity_ratios_span_batches(spark, tables, scratch):
     msgs = _messages(spark, tables, "sf0.01")
     inbox, feed = _stage(spark, msgs, scratch, 2)
