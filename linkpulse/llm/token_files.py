@@ -60,7 +60,7 @@ class WordEncoder:
     space before the next one, so the ids of a text are those of its words in a
     row.  Texts with white space on both sides of a plain space, and tokenizers
     of other kinds, are encoded whole.  Strings of special tokens inside a text
-    are ordinary text.
+    are ordinary text, or with ``special`` the tokens they name.
     """
 
     WIDE_GAP = re.compile(f"[{SPACES}] [{SPACES}]")
@@ -70,8 +70,10 @@ class WordEncoder:
     #: Byte-level vocabularies show bytes that do not print as characters from 256 on, in order.
     BYTE_NAMES = {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - _shown))}
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = Tokenizer.from_file(path) if special else None
+        self.special_strings = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special else []
         self.tokenizer.encode_special_tokens = True
         self.by_word = self.tokenizer.normalizer is None and re.fullmatch(
             r"ByteLevel\(add_prefix_space=False,.*use_regex=True\)", repr(self.tokenizer.pre_tokenizer)) is not None
@@ -97,6 +99,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if any(s in text for s in self.special_strings):
+            return np.array(self.special.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if not self.by_word or self.WIDE_GAP.search(text):
             return self._whole(text)
         first, *words = text.split(" ")
@@ -104,9 +108,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, special: bool = False) -> WordEncoder:
     """The encoder of a worker, kept between tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, special)
 
 
 def _pack_bits(values: np.ndarray, width: int) -> np.ndarray:
@@ -219,19 +223,20 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", special: bool = True) -> DataFrame:
     """Encodes and writes all documents in ascending order of id; returns the list of files.
 
     The list has ``path, part, number, docs, ids`` and ``start``, the number of
     ids in all files before.  Every document ends with ``end_id``, so null and
     empty texts have one id.  Null ids come first; rows that repeat an id are
     written one after the other; other columns are ignored.  Without documents
-    there are no files.
+    there are no files.  Strings of special tokens inside a text become these
+    tokens, as the tokenizer has it by default; ``special=False`` keeps them as ordinary text.
     """
     spark = docs.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = encoder(tokenizer), struct.pack("<I", end_id)
+        words, end = encoder(tokenizer, special), struct.pack("<I", end_id)
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         size = number = 0

@@ -39,9 +39,11 @@ def test_packing_is_exact(ids):
     assert T.unpack(*T.pack(np.array(ids, "<u4")))[:len(ids)].tolist() == ids
 
 
-def test_token_files(spark, tokenizer, scratch, monkeypatch):
+def test_token_files(spark, scratch):
     rng = random.Random(1)
-    texts = ODD_TEXTS + [prose(rng, n) for n in (5, 900, 4000)]
+    texts = ODD_TEXTS + [prose(rng, n) for n in (5, 900, 4000)] + ["one<|endoftext|> two"]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    assert 50256 in tokenizer.encode(texts[-1]).ids
     got = T.token_report(spark, documents(spark, texts), tokenizer_path()).orderBy("doc_id").collect()
     at = 0
     for row, text in zip(got, texts, strict=True):
