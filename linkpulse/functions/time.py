@@ -112,6 +112,12 @@ def instant(ms) -> Column:
     return F.timestamp_millis(F.when(ms.between(-TIMESTAMP_HOURS * MS_PER_HOUR, TIMESTAMP_HOURS * MS_PER_HOUR), ms))
 
 
+def is_dated(ms) -> Column:
+    """Whether timestamps can hold an epoch-ms time and the two days around it; false for null."""
+    most = (TIMESTAMP_HOURS - 48) * MS_PER_HOUR
+    return F.coalesce(_c(ms).between(-most, most), F.lit(False))
+
+
 def millis_between(start, end) -> Column:
     """Milliseconds from one epoch-ms time to another, at most the largest long."""
     start, end = _c(start), _c(end)

@@ -22,7 +22,8 @@ def _normalizer():
     def normalized(texts: pd.Series) -> pd.Series:
         import unicodedata as ud
 
-        return texts.map(lambda t: ud.normalize("NFC", t).strip().lower())
+        spellings = {t: ud.normalize("NFC", t).strip().lower() for t in texts.unique()}
+        return texts.map(lambda t: spellings[t])
 
     return normalized
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkpulse.operators import alarm_context
 from linkpulse.operators import meters as MT
 from linkpulse.session import new_work_dir
 from linkpulse.sinks import write_table
@@ -40,3 +41,8 @@ def cpu_alarm_state_changes(spark: SparkSession, root: str) -> DataFrame:
 def hourly_group_cpu_profile(spark: SparkSession, root: str) -> DataFrame:
     """Hourly cpu_util mean, maximum and alarm periods per group."""
     return MT.hourly_profile(meter_samples(spark, root), "group_id")
+
+
+def cpu_alarm_context(spark: SparkSession, root: str) -> DataFrame:
+    """For each start of a group's cpu alarm, the last known readings of its servers."""
+    return alarm_context.cpu_alarm_context(meter_samples(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.operators import billing, outages, reconciliation
+from linkpulse.operators import anomalies, billing, capacity, congestion, outages, reconciliation
 from linkpulse.operators import owners as O
 from linkpulse.operators import raw as R
 from linkpulse.session import new_work_dir
@@ -95,6 +95,26 @@ def owner_burst_billing(spark: SparkSession, root: str) -> DataFrame:
     return billing.owner_burst_billing(raw_samples(spark, root))
 
 
+def simultaneous_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner and day, the most interfaces above 90 % at the same time."""
+    return congestion.simultaneous_breaches(raw_samples(spark, root))
+
+
+def seasonal_util_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Samples far from what their interface usually carries at that hour of the day."""
+    return anomalies.seasonal_util_anomalies(raw_samples(spark, root))
+
+
+def interface_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The largest change of each interface's traffic from one day to the next."""
+    return anomalies.interface_level_shifts(raw_samples(spark, root))
+
+
+def interface_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of each interface's daily load and the days left until it reaches 80 %."""
+    return capacity.interface_capacity_forecast(raw_samples(spark, root))
+
+
 def summary_vs_raw_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Reported summaries against raw samples per interface and hour; sets summaries of unknown sources aside."""
     found = reconciliation.reconcile(
