@@ -7,10 +7,13 @@ and the same last name exactly if their texts are equal.
 
 A name starts as a 64-bit hash, so every row computes it where it is.  What
 makes it collision-free is one aggregate per level: per hash, the smallest and
-the largest content that carry it.  Where they differ, the contents that share
-the hash are sorted and numbered, and the number becomes part of the name.
-Copies collapse in each task before that aggregate shuffles, so a text that
-makes up a third of the corpus costs no more than any other.
+the largest SHA-256 digest of the contents that carry it.  Where they differ, the
+contents that share the hash are sorted and numbered, and the number becomes part
+of the name.  Only then is text shuffled.
+
+Copies collapse in each task before these aggregates shuffle.  Their result is
+joined back from a written table of the groups with several members: Spark
+broadcasts it if its size allows, and otherwise splits the rows of a hot group over tasks.
 """
 
 from __future__ import annotations
@@ -43,7 +46,8 @@ def _named(level: DataFrame, content: str, hashed: Callable[[Column], Column]) -
     with_hash = level.withColumn("contents", F.transform("contents", lambda c: F.struct(
         hashed(c).alias("hash"), c.alias(content))))
     items = with_hash.select(F.explode("contents").alias("c")).select("c.*")
-    spans = items.groupBy("hash").agg(F.min(content).alias("low"), F.max(content).alias("high"))
+    digests = items.select("hash", F.unhex(F.sha2(F.col(content).cast("string"), 256)).alias("digest"))
+    spans = digests.groupBy("hash").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
     shared = spans.where(F.col("low") != F.col("high")).select("hash").checkpoint()
     if shared.isEmpty():
         return with_hash.withColumn("names", F.transform("contents", lambda c: F.struct(
@@ -99,7 +103,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = text_identities(docs, id_col, text_col, block_chars, hashed)
     key = ["blocks", "name"]
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
-    groups = named.groupBy(*key).agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size"))
-    return named.join(groups, key).select(
-        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
+    groups = named.groupBy(*key).agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    path = new_work_dir(docs.sparkSession, "text-groups")
+    groups.write.parquet(path)
+    alone = F.col("group_size").isNull()
+    return named.join(docs.sparkSession.read.parquet(path), key, "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("row") == F.col("first.row"))).alias("kept"), "text_sha256")
