@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +29,7 @@ from linkpulse.sources.tables import stream_path
 from linkpulse.streaming.common import (
     CATCH_UP,
     LIVE_TRIGGER,
+    IdleReports,
     finish,
     latest_per_key,
     read_written,
@@ -75,11 +77,13 @@ class SkippingPaths:
     checkpoint: str
 
 
-def start_skipping_writer(stream: DataFrame, paths: SkippingPaths, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
+def start_skipping_writer(stream: DataFrame, paths: SkippingPaths, trigger: str = LIVE_TRIGGER,
+                          report: Callable[[str], None] = print) -> StreamingQuery:
     """Appends each non-empty batch under ``batch_id=N``; an empty batch writes no file.
 
     Every batch, empty or not, leaves one line in the batch log with its row
-    count and whether it was idle.
+    count and whether it was idle.  While the query runs and nothing arrives, there
+    are no batches, and ``report`` is told instead.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +94,10 @@ def start_skipping_writer(stream: DataFrame, paths: SkippingPaths, trigger: str
         log.write.mode("overwrite").parquet(f"{paths.log}/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", paths.checkpoint)
-    return finish(with_trigger(writer, trigger).start(), trigger)
+    query = with_trigger(writer, trigger).start()
+    if trigger not in (CATCH_UP, "once"):
+        stream.sparkSession.streams.addListener(IdleReports(report, query.id))
+    return finish(query, trigger)
 
 
 def start_cpu_alarm_stream(meters: DataFrame, table: str, checkpoint: str, trigger: str = LIVE_TRIGGER,

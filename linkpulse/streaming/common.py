@@ -64,13 +64,14 @@ def latest_per_key(written: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class IdleReports(StreamingQueryListener):
-    """Calls ``report`` with the id of a query each time a trigger finds no new data.
+    """Calls ``report`` with the id of a query when its triggers find no new data.
 
-    Register it with ``spark.streams.addListener``.
+    Register it with ``spark.streams.addListener``.  With ``query_id`` it listens to that query alone.
     """
 
-    def __init__(self, report: Callable[[str], None] = print):
+    def __init__(self, report: Callable[[str], None] = print, query_id: str | None = None):
         self.report = report
+        self.query_id = query_id
 
     def onQueryStarted(self, event) -> None:
         """Nothing to report."""
@@ -79,7 +80,8 @@ class IdleReports(StreamingQueryListener):
         """Batches with data report themselves."""
 
     def onQueryIdle(self, event) -> None:
-        self.report(f"{event.id}: no new data")
+        if self.query_id in (None, str(event.id)):
+            self.report(f"{event.id}: no new data")
 
     def onQueryTerminated(self, event) -> None:
         """Nothing to report."""

@@ -107,13 +107,16 @@ def landed_minute_counts(spark: SparkSession, paths: DocumentLandingPaths) -> Da
         per_path(paths.summaries, "summary", INTERFACE_SUMMARIES_SCHEMA))
 
 
-def _summary_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _summary_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid summary records with the end of their hour, and the rejected lines."""
-    lines = file_lines(messages.where(F.col("topic") == SUMMARY_FEED))
     parsed = parse_summary_stream_lines(lines, on_error="quarantine", carry=(*MESSAGE_ID, "line"))
     return parsed.records.withColumn("hour_end", hour_end_from_millis("eventtime")), parsed.rejects
 
 
+def _summary_lines(messages: DataFrame) -> DataFrame:
+    return file_lines(messages.where(F.col("topic") == SUMMARY_FEED))
+
+
 def _totals(df: DataFrame, keys) -> DataFrame:
     return df.groupBy(*keys).agg(
         sum_as_long("num_samples").alias("num_samples"),
@@ -135,16 +138,16 @@ class RatioPaths:
 
 
 def start_entity_ratios(messages: DataFrame, paths: RatioPaths, trigger: str = LIVE_TRIGGER,
-                        watermark: str | None = None) -> StreamingQuery:
-    """Running hourly owner totals across batches, written as they change.
+                        watermark: str | None = None) -> list[StreamingQuery]:
+    """Running hourly owner totals across batches, written as they change; returns the queries of totals and rejects.
 
     Without ``watermark`` every hour stays open, so late files still count.
     With one (for example ``"1 day"``) hours older than the watermark are
     closed and their state dropped, which bounds the state of a long-lived
     job at the price of ignoring files later than that.
     """
-    records, rejects = _summary_records(messages)
-    finish(_sink(rejects, paths.rejects, f"{paths.checkpoint}/rejects", trigger), trigger)
+    records, rejects = _summary_records(_summary_lines(messages))
+    set_aside = _sink(rejects, paths.rejects, f"{paths.checkpoint}/rejects", trigger)
     keys = list(S.ENTITY_HOUR)
     if watermark:
         records = records.withColumn("_hour", F.timestamp_seconds("hour_end")).withWatermark("_hour", watermark)
@@ -156,12 +159,12 @@ def start_entity_ratios(messages: DataFrame, paths: RatioPaths, trigger: str = L
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(per_batch)
               .option("checkpointLocation", f"{paths.checkpoint}/totals"))
-    return finish(with_trigger(writer, trigger).start(), trigger)
+    return [finish(query, trigger) for query in (with_trigger(writer, trigger).start(), set_aside)]
 
 
 def _totals_schema(spark: SparkSession, keys) -> StructType:
     """Schema of the totals that a ratio job writes."""
-    records, _ = _summary_records(spark.createDataFrame([], MESSAGE_SCHEMA))
+    records, _ = _summary_records(_summary_lines(spark.createDataFrame([], MESSAGE_SCHEMA)))
     return _totals(records, keys).withColumn("batch_id", F.lit(0).cast("long")).schema
 
 
@@ -171,14 +174,18 @@ def latest_totals(spark: SparkSession, path: str, keys) -> DataFrame:
 
 
 def start_interface_ratios(messages: DataFrame, paths: RatioPaths, trigger: str = LIVE_TRIGGER) -> StreamingQuery:
-    """Per batch: parsed record count, partial totals and ratio rows per hour and interface."""
-    records, rejects = _summary_records(messages)
-    finish(_sink(rejects, paths.rejects, f"{paths.checkpoint}/rejects", trigger), trigger)
+    """Per batch: parsed record count, partial totals, ratio rows per hour and interface, and rejected lines.
+
+    The topic is read once; a batch's lines are kept while its results are written.
+    """
     keys = list(S.INTERFACE_HOUR)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    def per_batch(lines: DataFrame, batch_id: int) -> None:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        records, rejects = _summary_records(lines)
+        batch = records.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            write_batch(rejects, paths.rejects, batch_id)
             if paths.batch_counts:
                 count = batch.agg(F.count(F.lit(1)).alias("n_records")).withColumn("batch_id", F.lit(batch_id))
                 write_text_report(count.select("batch_id", "n_records"), f"{paths.batch_counts}/batch_id={batch_id}")
@@ -188,8 +195,9 @@ def start_interface_ratios(messages: DataFrame, paths: RatioPaths, trigger: str
                 write_batch(S.breach_ratios(partial, keys), paths.batch_ratios, batch_id)
         finally:
             batch.unpersist()
+            lines.unpersist()
 
-    writer = records.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{paths.checkpoint}/totals")
+    writer = _summary_lines(messages).writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{paths.checkpoint}/totals")
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
 from linkpulse.operators import summaries as S
 from linkpulse.plans import bus_reports
-from linkpulse.schemas import RAW_LINE_TOPIC, SUMMARY_FEED
+from linkpulse.schemas import MESSAGE_SCHEMA, RAW_LINE_TOPIC, SUMMARY_FEED
 from linkpulse.sources.messages import read_message_file_stream
+from linkpulse.sources.tables import stream_path
 from linkpulse.streaming import bus_jobs, file_jobs, outage_jobs, raw_jobs
 from linkpulse.streaming.common import CATCH_UP
 
@@ -132,3 +135,27 @@ def test_skipping_writer_logs_idle_batches(spark, tables, scratch):
     assert any(idle for _, idle in log.values()) and any(not idle for _, idle in log.values())
     written = spark.read.parquet(paths.table)
     assert written.select("batch_id").distinct().count() == 1
+
+
+def test_a_live_writer_reports_idle_triggers(spark, tables, scratch):
+    stream = read_message_file_stream(spark, stream_path(tables("sf0.001"), "feed_messages"), [RAW_LINE_TOPIC])
+    said = []
+    spark.conf.set("spark.sql.streaming.noDataProgressEventInterval", "200")
+    paths = bus_jobs.SkippingPaths(f"{scratch}/out", f"{scratch}/log", f"{scratch}/ck")
+    query = bus_jobs.start_skipping_writer(stream.select(*bus_jobs.MESSAGE_COLUMNS), paths, "100 milliseconds", said.append)
+    try:
+        deadline = time.monotonic() + 60
+        while not said and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+        spark.conf.unset("spark.sql.streaming.noDataProgressEventInterval")
+    assert said and set(said) == {f"{query.id}: no new data"}
+
+
+def test_rejects_come_from_the_same_read(spark, scratch):
+    spark.createDataFrame([(SUMMARY_FEED, 0, 0, "0.0.0.0", "header\nshort|line\n", dt.datetime(2026, 3, 2))], MESSAGE_SCHEMA).write.parquet(f"{scratch}/in")
+    paths = file_jobs.RatioPaths(f"{scratch}/totals", f"{scratch}/ck")
+    stream = read_message_file_stream(spark, f"{scratch}/in", [SUMMARY_FEED])
+    file_jobs.start_interface_ratios(stream, paths, trigger=CATCH_UP)
+    assert [(r.value, r.reason) for r in spark.read.parquet(paths.rejects).collect()] == [("short|line", "short")]
