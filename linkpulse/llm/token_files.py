@@ -30,9 +30,15 @@ BLOCK = 1024
 PACKED_SHARE = 0.9
 #: Ids after which a task closes a file and starts the next.
 FILE_IDS = 4_000_000
+#: Ids that are packed at a time.
+PACK_IDS = 256 * BLOCK
+#: Ids that a task reads back: several files, as one takes a fraction of a second.
+READ_IDS = 4 * FILE_IDS
 MAGIC = b"PFORIDS1"
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 1_000_000
+#: Characters of the longest word worth remembering: encoded data in a text is long and hardly ever comes again.
+LONGEST_REMEMBERED = 64
 
 #: Unicode white space, as the byte-level tokenizers split at it.
 SPACES = "\t-\r \x85\xa0  -     　"
@@ -40,7 +46,7 @@ LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 
 
 class Remembered(dict):
-    """A dictionary that computes missing values, and keeps the first ``REMEMBERED`` of them."""
+    """A dictionary that computes missing values, and keeps the first ``REMEMBERED`` of those with short keys."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
@@ -48,7 +54,7 @@ class Remembered(dict):
 
     def __missing__(self, key: str) -> bytes:
         value = self.compute(key)
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(key) <= LONGEST_REMEMBERED:
             self[key] = value
         return value
 
@@ -176,7 +182,9 @@ SECTIONS = (("known", "u1"), ("doc_id", "<i8"), ("start", "<u8"), ("low", "<u4")
 
 def write_file(folder: str, doc_ids: list[int | None], ids: list[bytes]) -> str:
     """Writes one file of documents and returns its path."""
-    low, width, exceptions, places, differences, packed = pack(np.frombuffer(b"".join(ids), "<u4"))
+    joined = np.frombuffer(b"".join(ids), "<u4")
+    slices = [pack(joined[at:at + PACK_IDS]) for at in range(0, len(joined), PACK_IDS)]
+    low, width, exceptions, places, differences, packed = map(np.concatenate, zip(*slices))
     values = {"known": [d is not None for d in doc_ids], "doc_id": [d or 0 for d in doc_ids],
               "start": np.cumsum([0, *(len(x) // 4 for x in ids)]), "low": low, "width": width,
               "exceptions": exceptions, "places": places, "differences": differences, "packed": packed}
@@ -261,10 +269,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
     ordered = rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     files = ordered.mapInArrow(write, "path string, number long, docs long, ids long").select(
         "path", F.spark_partition_id().alias("part"), "number", "docs", "ids")
-    listing = f"{folder}/files.parquet"
-    files.write.parquet(listing)
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    return spark.read.parquet(listing).withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
+    listing = f"{folder}/files.parquet"
+    files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0))).write.parquet(listing)
+    return spark.read.parquet(listing)
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -281,7 +289,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                      pa.array(np.diff(edges)), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("path", "start").repartitionByRange(max(1, files.count()), "start")
+    total = files.agg(F.sum("ids")).first()[0] or 0
+    spread = files.select("path", "start").repartitionByRange(total // READ_IDS + 1, "start")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

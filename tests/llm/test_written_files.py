@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -56,6 +57,36 @@ def test_token_files(spark, scratch):
     assert T.token_report(spark, documents(spark, texts).where(F.lit(False)), tokenizer_path()).count() == 0
 
 
+def test_small_token_files_share_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(T, "FILE_IDS", 10)
+    docs = documents(spark, ["one two three four five six"] * 300)
+    files = T.write_token_files(docs, tokenizer_path(), f"{scratch}/small", 2)
+    assert files.count() > 100
+    assert len(files.inputFiles()) == 1
+    back = T.read_token_files(files)
+    assert back.rdd.getNumPartitions() == 1
+    assert [(r.doc_id, r.start, r.n_tokens) for r in back.orderBy("doc_id").collect()] == [(i, 7 * i, 7) for i in range(300)]
+
+
+def test_writing_a_token_file_takes_little_memory(scratch):
+    ids = np.random.default_rng(1).integers(0, 50_000, T.FILE_IDS, "<u4")
+    documents = [part.tobytes() for part in np.split(ids, 1000)]
+    tracemalloc.start()
+    try:
+        path = T.write_file(scratch, list(range(1000)), documents)
+        assert tracemalloc.get_traced_memory()[1] < 3 * ids.nbytes
+    finally:
+        tracemalloc.stop()
+    assert (T.TokenFile(path).ids(0, len(ids)) == ids).all()
+
+
+def test_long_words_are_not_remembered():
+    """The long words stand for encoded data; they are made up."""
+    words = T.WordEncoder(tokenizer_path())
+    words.encode("a word " + " ".join(f"{i:03}" * 100 for i in range(50)))
+    assert set(words.words) == {"word"}
+
+
 def test_archives(spark, scratch):
     pages = [(1, "http://a/ b\n", "<p>ä</p>"), (2, None, "<p>ä</p>"), (3, "u", None), (4, "u", ""), (5, "u", "\r\n\r\nWARC/1.1"), (None, "u", "<p>ä</p>")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("sha1", F.lit(1))
