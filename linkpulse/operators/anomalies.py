seasonal_util_anomalies: shuffle samples once, without unused columns

Symptom: The query shuffled about 20 times the size of its Parquet input, 569 MB written and 646 MB read for 2.06 million samples.
Evidence: Whole rows were shuffled to drop replayed samples, the table was read three times because the plan parts did not match for reuse, and the medians were joined back to the readings in three sort-merge joins.
Fix: Replays are recognised by interface, time, reading and a hash of the whole row, so unused columns are not shuffled; both uses of the samples share one shuffle; the medians are window functions over the distinct readings of an interface and hour, and one join is left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1140 -> 551 s, shuffle 6.22 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.32 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 5872 -> 2098 s, shuffle 38.29 -> 14.78 GB, spill 13.40 -> 0.00 GB, read 4.69 -> 1.91 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 1225 -> 537 MB; with hot keys, at 1 GB of input CPU 1024 -> 560 s, shuffle 6.22 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.32 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkpulse.functions.time import MS_PER_DAY, MS_PER_HOUR, floor_div, instant, is_dated
 from linkpulse.operators.raw import flatten_raw
@@ -15,9 +18,29 @@ INTERFACE = ["hostname", "ifindex"]
 NORMAL_SPREAD = 0.6745
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """Hash of all columns; each value comes with whether it is null, because the hash function skips nulls."""
+    def parts(schema: StructType, parent: str = "") -> Iterator[Column]:
+        for field in schema:
+            name = f"{parent}`{field.name}`"
+            yield F.col(name).isNull()
+            if isinstance(field.dataType, StructType):
+                yield from parts(field.dataType, f"{name}.")
+            else:
+                yield F.col(name)
+
+    return F.xxhash64(*parts(df.schema))
+
+
 def _measured(nested: DataFrame) -> DataFrame:
-    """Samples with an interface, a time and an inbound utilization; replayed ones count once."""
-    return flatten_raw(nested.distinct(), [*INTERFACE, "eventtime", "input_util"]).dropna()  # drops NaN as well
+    """Samples with an interface, a time and an inbound utilization; replayed ones have the same ``row`` too.
+
+    The hash stands for the columns that are not needed otherwise, so they are not shuffled.
+    It only has to tell apart samples of one interface with the same time and reading.
+    """
+    # Plain conditions instead of dropna(): Spark then sees that two uses of the samples are alike, and shuffles them once.
+    return flatten_raw(nested, [*INTERFACE, "eventtime", "input_util"], _row_hash(nested).alias("row")).where(
+        "hostname is not null and ifindex is not null and eventtime is not null and input_util is not null and not isnan(input_util)")
 
 
 def seasonal_util_anomalies(nested: DataFrame, limit: float = 3.5, min_samples: int = 5) -> DataFrame:
@@ -30,16 +53,16 @@ def seasonal_util_anomalies(nested: DataFrame, limit: float = 3.5, min_samples:
     different readings, and only unusual values meet the samples again.
     """
     hour = F.pmod(floor_div("eventtime", MS_PER_HOUR), F.lit(24)).alias("hour")
-    samples = _measured(nested).select("*", hour)
+    samples = _measured(nested).distinct().select(*INTERFACE, "eventtime", "input_util", hour)
     group = [*INTERFACE, "hour"]
+    same_hour = Window.partitionBy(*group)
     values = samples.groupBy(*group, "input_util").agg(F.count(F.lit(1)).alias("n"))
-    usual = values.groupBy(*group).agg(F.percentile("input_util", 0.5, F.col("n")).alias("usual"), F.sum("n").alias("size"))
-    away = values.join(usual.where(F.col("size") >= min_samples).drop("size"), group).withColumn(
-        "away", F.col("input_util") - F.col("usual"))
-    spread = away.groupBy(*group).agg(F.greatest(F.percentile(F.abs("away"), 0.5, F.col("n")), F.lit(1.0)).alias("spread"))
-    scored = away.join(spread, group).withColumn("score", NORMAL_SPREAD * F.col("away") / F.col("spread"))
-    unusual = scored.where(F.abs("score") > limit).select(*group, "input_util", "usual", "score")
-    return samples.join(unusual, [*group, "input_util"]).select(*INTERFACE, "eventtime", "input_util", "usual", "score")
+    away = (values.withColumns({"usual": F.percentile("input_util", 0.5, F.col("n")).over(same_hour), "size": F.sum("n").over(same_hour)})
+            .where(F.col("size") >= min_samples).withColumn("away", F.col("input_util") - F.col("usual")))
+    spread = F.greatest(F.percentile(F.abs("away"), 0.5, F.col("n")).over(same_hour), F.lit(1.0))
+    unusual = away.withColumn("score", NORMAL_SPREAD * F.col("away") / spread).where(F.abs("score") > limit)
+    return samples.join(unusual.select(*group, "input_util", "usual", "score"), [*group, "input_util"]).select(
+        *INTERFACE, "eventtime", "input_util", "usual", "score")
 
 
 def _largest_shift(part_ms: int, min_samples: int):
@@ -74,7 +97,7 @@ def interface_level_shifts(nested: DataFrame, min_shift: float = 10.0, min_sampl
     timestamp can hold are left out.
     """
     part_ms = part_days * MS_PER_DAY
-    samples = _measured(nested).where(is_dated("eventtime"))
+    samples = _measured(nested).distinct().drop("row").where(is_dated("eventtime"))
     spans = samples.groupBy(*INTERFACE).agg(F.min("eventtime").alias("first"), F.max("eventtime").alias("last")).where(
         F.col("last") - F.col("first") >= 2 * MS_PER_DAY)
     near = F.array_distinct(F.array(*[floor_div(F.col("eventtime") + shift, part_ms) for shift in (-MS_PER_DAY, 0, MS_PER_DAY)]))

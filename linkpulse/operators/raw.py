@@ -30,14 +30,14 @@ RAW_ORDER = tuple(f.name for f in RAW_FIELDS)
 INTERFACE_HOUR = ("hostname", "ifindex", "hour_start")
 
 
-def flatten_raw(nested: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """One column per raw field; ``names`` limits the read to those fields."""
+def flatten_raw(nested: DataFrame, names: Sequence[str] | None = None, *others: Column) -> DataFrame:
+    """One column per raw field; ``names`` limits the read to those fields, ``others`` are added as they are."""
     names = list(names) if names is not None else list(RAW_ORDER)
     cols = []
     for n in names:
         parent = "baseinfo" if n in RAW_BASEINFO else "details"
         cols.append(F.col(f"{parent}.{n}").alias(n))
-    return nested.select(*cols)
+    return nested.select(*cols, *others)
 
 
 def _eventtime(nested: DataFrame):

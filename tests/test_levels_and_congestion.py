@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -50,6 +51,31 @@ def test_daily_peaks_are_usual_and_planted_values_are_not(spark):
     assert len(found) == 2
 
 
+def test_only_rows_equal_in_every_column_are_replays(spark):
+    schema = "id int, baseinfo struct<hostname: string, ifindex: string>, details struct<eventtime: long, input_util: double, a: int, b: int, c: double>"
+    high = [(1, None, 0.0), (None, 1, 0.0), (None, None, 0.0), (None, None, None), (1, 1, 0.0)]
+    rows = [(None, ("h", "1"), (MIDNIGHT + i, 1.0, None, None, None)) for i in range(20)]
+    rows += [(None, ("h", "1"), (MIDNIGHT, 90.0, *rest)) for rest in [*high, *high, (1, 1, -0.0)]]  # -0.0 equals 0.0
+    rows += [(1, ("h", "1"), (MIDNIGHT, 90.0, None, 1, 0.0))]
+    rows += [(1, ("h", None), (MIDNIGHT, 90.0, 1, 1, 1.0)), (1, None, (MIDNIGHT, 90.0, 1, 1, 1.0)), (1, ("h", "1"), None),
+             (1, ("h", "1"), (MIDNIGHT, float("nan"), 1, 1, 1.0)), (1, ("h", "1"), (None, 90.0, 1, 1, 1.0))]
+    found = seasonal_util_anomalies(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.eventtime, r.input_util, r.usual) for r in found] == [(MIDNIGHT, 90.0, 1.0)] * 6
+
+
+def test_anomalies_reuse_the_shuffled_samples_and_shuffle_no_unused_columns(spark):
+    df = seasonal_util_anomalies(samples(spark, [("1", "o", MIDNIGHT, 1.0)]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused
+    try:
+        df.createOrReplaceTempView("anomalies")
+        plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM anomalies").first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, flags=re.M)
+    assert len(exchanges) == 5 and "ReusedExchange" in plan
+    assert not any("details" in e or "baseinfo" in e for e in exchanges)
+
+
 @pytest.mark.parametrize("part_days", [1, 7, 1000])
 def test_level_shifts_do_not_depend_on_the_parts(spark, part_days):
     def level(interface, hour):
