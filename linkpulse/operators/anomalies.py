interface_level_shifts: shuffle samples once, to the part they belong to

Symptom: The query shuffled about 7 times the size of its Parquet input, 208 MB for 2.06 million samples.
Evidence: Whole rows were shuffled to drop replayed samples (157 MB), then all samples again to join the first and last time of their interface (49 MB), which also put all of a busy interface into one task.
Fix: Samples go straight to the task that works on their part of the history. Replays are dropped there in the order that the grouping needs anyway, and the ends of the history are joined per part from a small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 934 -> 614 s, shuffle 2.16 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 59 -> 30 s, peak JVM execution memory of a task 739 -> 340 MB; at 6 GB of input CPU 3858 -> 2593 s, shuffle 13.52 -> 5.38 GB, spill 5.81 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 61 -> 27 s, peak JVM execution memory of a task 1275 -> 336 MB; with hot keys, at 1 GB of input CPU 1031 -> 685 s, shuffle 2.16 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 71 -> 37 s, peak JVM execution memory of a task 739 -> 340 MB.

@@ -93,16 +93,24 @@ def interface_level_shifts(nested: DataFrame, min_shift: float = 10.0, min_sampl
     within the interface's history and hold ``min_samples``; an interface without such a
     time has no row.  Differences that agree to nine decimals are equal, and the earliest
     wins.  A history is worked on in parts of ``part_days``, each with a day of its
-    neighbours on both sides, so no task holds all of a busy interface.  Times that no
-    timestamp can hold are left out.
+    neighbours on both sides, so no task holds all of a busy interface.  Samples are
+    shuffled once, to the task that works on their part: replays are removed there, and
+    the ends of the history are joined by part.  Times that no timestamp can hold are
+    left out.
     """
     part_ms = part_days * MS_PER_DAY
-    samples = _measured(nested).distinct().drop("row").where(is_dated("eventtime"))
-    spans = samples.groupBy(*INTERFACE).agg(F.min("eventtime").alias("first"), F.max("eventtime").alias("last")).where(
-        F.col("last") - F.col("first") >= 2 * MS_PER_DAY)
+    samples = _measured(nested).where(is_dated("eventtime"))
+    history = Window.partitionBy(*INTERFACE)
+    spans = samples.groupBy(*INTERFACE, floor_div("eventtime", part_ms).alias("part")).agg(
+        F.min("eventtime").alias("first"), F.max("eventtime").alias("last")).withColumns(
+        {"first": F.min("first").over(history), "last": F.max("last").over(history)}).where(F.col("last") - F.col("first") >= 2 * MS_PER_DAY)
     near = F.array_distinct(F.array(*[floor_div(F.col("eventtime") + shift, part_ms) for shift in (-MS_PER_DAY, 0, MS_PER_DAY)]))
-    parts = samples.join(spans, INTERFACE).withColumn("part", F.explode(near))
-    found = parts.groupBy(*INTERFACE, "part").applyInPandas(
+    group = [*INTERFACE, "part"]
+    parts = samples.withColumn("part", F.explode(near)).repartition(*group)
+    # The sort for this window also serves the join and the grouping; distinct() would hold the parts in a hash table besides.
+    replays = Window.partitionBy(*group, "eventtime", "input_util", "row").orderBy("row")
+    once = parts.withColumn("copy", F.row_number().over(replays)).where("copy = 1").drop("copy", "row")
+    found = once.join(spans, group).groupBy(*group).applyInPandas(
         _largest_shift(part_ms, min_samples), "hostname string, ifindex string, at long, before double, after double, gap double")
     best = found.groupBy(*INTERFACE).agg(F.max(F.struct("gap", (-F.col("at")).alias("age"), "at", "before", "after")).alias("b"))
     return best.select(*INTERFACE, instant("b.at").alias("shift_at"), F.col("b.before").alias("level_before"),

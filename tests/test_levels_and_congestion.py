@@ -63,17 +63,36 @@ def test_only_rows_equal_in_every_column_are_replays(spark):
     assert [(r.eventtime, r.input_util, r.usual) for r in found] == [(MIDNIGHT, 90.0, 1.0)] * 6
 
 
-def test_anomalies_reuse_the_shuffled_samples_and_shuffle_no_unused_columns(spark):
-    df = seasonal_util_anomalies(samples(spark, [("1", "o", MIDNIGHT, 1.0)]))
+def shuffled(spark, df):
+    """Columns of each shuffle in the plan, and how many shuffles are used again."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused
     try:
-        df.createOrReplaceTempView("anomalies")
-        plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM anomalies").first()[0]
+        df.createOrReplaceTempView("shuffled")
+        plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM shuffled").first()[0]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, flags=re.M)
-    assert len(exchanges) == 5 and "ReusedExchange" in plan
-    assert not any("details" in e or "baseinfo" in e for e in exchanges)
+    found = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan, flags=re.M)
+    return [re.sub(r"#\w+", "", columns).split(", ") for columns in found], len(re.findall(r"^\(\d+\) ReusedExchange", plan, flags=re.M))
+
+
+def test_anomalies_reuse_the_shuffled_samples_and_shuffle_no_unused_columns(spark):
+    columns, reused = shuffled(spark, seasonal_util_anomalies(samples(spark, [("1", "o", MIDNIGHT, 1.0)])))
+    assert (len(columns), reused) == (5, 1)
+    assert not {"details", "baseinfo"} & {c for found in columns for c in found}
+
+
+def test_level_shifts_shuffle_the_samples_once(spark):
+    columns, _ = shuffled(spark, interface_level_shifts(samples(spark, [("1", "o", MIDNIGHT, 1.0)])))
+    assert [sorted(c) for c in columns if "input_util" in c or "details" in c] == [
+        ["eventtime", "hostname", "ifindex", "input_util", "part", "row"]]
+
+
+def test_level_shifts_count_replays_once_and_similar_samples_each(spark):
+    times = [MIDNIGHT + i * MS_PER_DAY // 10 for i in range(21)]  # half as many times a day as samples are needed
+    rows = [(i, owner, t, 5.0) for t in times for i, owner in (("similar", "a"), ("similar", None), ("replayed", "a"), ("replayed", "a"))]
+    rows += [("similar", "a", t, None) for t in times] + [(None, "a", t, 5.0) for t in times]
+    assert [(r.ifindex, r.shift_at, r.level_before) for r in interface_level_shifts(samples(spark, rows)).collect()] == [
+        ("similar", moment(MIDNIGHT + MS_PER_DAY), 5.0)]
 
 
 @pytest.mark.parametrize("part_days", [1, 7, 1000])
